@@ -92,12 +92,21 @@ def share_of_total(df: DataFrame, col: str, out: str, partition: Sequence[str] =
         joined = df.join(totals, on=list(partition), how="left")
     else:
         totals = df.agg(F.sum(col).alias("__total"))
-        joined = df.crossJoin(totals)
+        joined = attach_scalars(df, totals)
     return joined.withColumn(
         out, F.try_divide(F.col(col).cast("double") * 100.0, F.col("__total").cast("double"))
     ).drop("__total")
 
 
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row table (a global aggregate) to every row.
+
+    ``one_row`` must be a global aggregate (``groupBy().agg``), which always
+    has exactly one row; it is broadcast, so ``df`` is not shuffled.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def slice_rows(df: DataFrame, selections: dict[str, Sequence]) -> DataFrame:
     """Keep rows whose value is in every non-empty selection.
 
