@@ -23,8 +23,12 @@ def sql_text(name: str) -> str:
 
 def with_fact(name: str) -> str:
     """The named query with the order fact bound as the CTE ``order_fact``."""
-    body = sql_text(name)
-    return f"WITH order_fact AS (\n{sql_text('order_fact')}\n)\n{body}"
+    lines = [ln for ln in sql_text(name).splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).lstrip()
+    fact = f"WITH order_fact AS (\n{sql_text('order_fact')}\n)"
+    if body[:4].upper() == "WITH":
+        return f"{fact},\n{body[4:].lstrip()}"
+    return f"{fact}\n{body}"
 
 
 def available() -> list[str]:
