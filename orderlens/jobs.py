@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.relational import union_all
+from orderlens.plans import approx as Ax
 from orderlens.plans import audit as A
 from orderlens.plans import build as W
 from orderlens.plans import business as Bz
@@ -22,6 +23,7 @@ from orderlens.plans import insights as I
 from orderlens.plans import quarantine as Qr
 from orderlens.operators import quality as Q
 from orderlens.session import job_dir
+from orderlens.streaming import counters as St
 from orderlens.sources.readers import load_sources
 from orderlens.sources.sinks import write_report, write_table, read_table
 
@@ -350,6 +352,60 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bz.city_spelling_variants(src.geolocation, src.customers, src.sellers)
 
 
+# --------------------------------------------------------------------------
+# Approximate answers for very large inputs
+# --------------------------------------------------------------------------
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per customer state (HyperLogLog++)."""
+    return Ax.approx_distinct_buyers_by_state(load_sources(spark, data_dir).customers)
+
+
+def approx_revenue_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue percentiles per category."""
+    return Ax.approx_revenue_quantiles_by_category(_fact(spark, data_dir))
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric summary of the fact with a sketch median."""
+    return Ax.approx_numeric_summary(_fact(spark, data_dir))
+
+
+def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter sellers by item rows, found in one pass."""
+    return Ax.approx_top_sellers(load_sources(spark, data_dir).order_items)
+
+
+# --------------------------------------------------------------------------
+# Streams over the export folder
+# --------------------------------------------------------------------------
+
+
+def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream order header exports into a running per-day order and delivered count."""
+    out = job_dir(spark, data_dir, "streaming_daily_orders")
+    return St.stream_daily_orders(spark, data_dir, out, "order_headers.parquet")
+
+
+def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream order header exports into one alert per late-delivered order."""
+    out = job_dir(spark, data_dir, "streaming_late_delivery_alerts")
+    return St.stream_late_delivery_alerts(spark, data_dir, out, "order_headers.parquet")
+
+
+def streaming_review_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream review exports into daily review volume, mean score and negatives."""
+    out = job_dir(spark, data_dir, "streaming_review_daily")
+    return St.stream_review_daily(spark, data_dir, out, "order_reviews.parquet")
+
+
+def streaming_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream item exports into revenue per seller and shipping-limit day."""
+    out = job_dir(spark, data_dir, "streaming_seller_revenue")
+    return St.stream_seller_revenue(spark, data_dir, out, "order_items.parquet")
+
+
 # --------------------------------------------------------------------------
 # End to end
 # --------------------------------------------------------------------------
