@@ -20,6 +20,7 @@ from orderlens.plans import dashboard as D
 from orderlens.plans import dates as Dt
 from orderlens.plans import fact as B
 from orderlens.plans import insights as I
+from orderlens.plans import models as M
 from orderlens.plans import quarantine as Qr
 from orderlens.operators import quality as Q
 from orderlens.session import job_dir
@@ -406,6 +407,31 @@ def streaming_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return St.stream_seller_revenue(spark, data_dir, out, "order_items.parquet")
 
 
+# --------------------------------------------------------------------------
+# Models and segments
+# --------------------------------------------------------------------------
+
+
+def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the probability at purchase of arriving after the estimate."""
+    return M.late_delivery_risk(load_sources(spark, data_dir))
+
+
+def negative_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the probability of a negative review given the delivery outcome."""
+    return M.negative_review_risk(load_sources(spark, data_dir))
+
+
+def delivery_days_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, forecast days from purchase to delivery."""
+    return M.delivery_days_forecast(load_sources(spark, data_dir))
+
+
+def rfm_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers clustered by recency, frequency and monetary value."""
+    return M.rfm_segments(load_sources(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # End to end
 # --------------------------------------------------------------------------

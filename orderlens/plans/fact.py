@@ -69,13 +69,26 @@ def retained_orders(headers: DataFrame) -> DataFrame:
     return headers.filter(C.keep_status(F.col("order_status")))
 
 
-def order_timeline(headers: DataFrame) -> DataFrame:
+# Purchase-time columns a model may use, kept only when asked for.
+PURCHASE_FEATURES = ["Purchase_Weekday", "Days_To_Estimate", "purchase_date"]
+
+
+def order_timeline(headers: DataFrame, purchase_features: bool = False) -> DataFrame:
     """Retained orders with calendar fields, day spans, lateness and speed bucket.
 
     Repeated header rows stay repeated.  Pure per-row projection: no shuffle.
+    With ``purchase_features`` the weekday (Monday = 0), whole days from
+    purchase to the estimated date and the purchase date are kept too.
     """
     t = parsed_order_times(retained_orders(headers))
     total_days = C.elapsed_days(F.col("delivered"), F.col("purchased"))
+    extras = []
+    if purchase_features:
+        extras = [
+            F.weekday(F.col("purchased")).cast("int").alias("Purchase_Weekday"),
+            C.elapsed_days(F.col("estimated"), F.col("purchased")).alias("Days_To_Estimate"),
+            F.to_date(F.col("purchased")).alias("purchase_date"),
+        ]
     return t.select(
         "order_id",
         "customer_id",
@@ -87,6 +100,7 @@ def order_timeline(headers: DataFrame) -> DataFrame:
         C.is_late(F.col("delivered"), F.col("estimated")).alias("Is_Late"),
         C.elapsed_days(F.col("estimated"), F.col("delivered")).alias("Days_Early_Or_Late"),
         C.speed_bucket(total_days).alias("Delivery_Speed_Bucket"),
+        *extras,
     )
 
 
@@ -241,6 +255,7 @@ def one_customer_per_id(customers: DataFrame) -> DataFrame:
         city.isNull().alias("no_city"),
         city.alias("city"),
         F.col("customer_zip_code_prefix").alias("zip"),
+        F.col("customer_unique_id").alias("unique_id"),
     )
     return (
         customers.filter(F.col("customer_id").isNotNull())
@@ -251,6 +266,7 @@ def one_customer_per_id(customers: DataFrame) -> DataFrame:
             F.col("c.state").alias("customer_state"),
             F.col("c.city").alias("customer_city"),
             F.col("c.zip").alias("customer_zip_code_prefix"),
+            F.col("c.unique_id").alias("customer_unique_id"),
         )
     )
 
@@ -296,10 +312,10 @@ def _children(src: Sources) -> dict[str, tuple[str, DataFrame]]:
     }
 
 
-def _attach(src: Sources, order: list[str]) -> list[DataFrame]:
+def _attach(src: Sources, order: list[str], purchase_features: bool = False) -> list[DataFrame]:
     """The growing fact after each left match, in the given order."""
     children = _children(src)
-    df = order_timeline(src.order_headers)
+    df = order_timeline(src.order_headers, purchase_features)
     out = []
     for name in order:
         key, child = children[name]
@@ -318,6 +334,11 @@ def order_fact(src: Sources) -> DataFrame:
     return _attach(src, EXECUTION_ORDER)[-1].select(*FACT_COLUMNS)
 
 
+def order_fact_with_purchase_features(src: Sources) -> DataFrame:
+    """The fact plus purchase weekday, days to the estimated date and purchase date."""
+    return _attach(src, EXECUTION_ORDER, purchase_features=True)[-1].select(*FACT_COLUMNS, *PURCHASE_FEATURES)
+
+
 def fact_stage_counts(src: Sources) -> DataFrame:
     """Row counts at the sixteen named stages of the fact build.
 
