@@ -23,7 +23,12 @@ def sql_text(name: str) -> str:
 
 def with_fact(name: str) -> str:
     """The named query with the order fact bound as the CTE ``order_fact``."""
-    lines = [ln for ln in sql_text(name).splitlines() if not ln.lstrip().startswith("--")]
+    return over_fact(sql_text(name))
+
+
+def over_fact(sql: str) -> str:
+    """``sql`` with the order fact bound as the CTE ``order_fact``."""
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).lstrip()
     fact = f"WITH order_fact AS (\n{sql_text('order_fact')}\n)"
     if body[:4].upper() == "WITH":
