@@ -14,6 +14,7 @@ dimension joins are the same in either order.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,7 +53,8 @@ class BuildResult:
 
 
 def _count(df: DataFrame, name: str, observations: dict[str, Observation]) -> DataFrame:
-    obs = Observation(name)
+    # Observation names must be unique within a session, so each build gets its own.
+    obs = Observation(f"{name}_{uuid.uuid4().hex}")
     observations[name] = obs
     return df.observe(obs, F.count(F.lit(1)).alias("rows"))
 

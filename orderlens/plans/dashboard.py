@@ -31,8 +31,8 @@ def _period():
     )
 
 
-def kpi_summary(fact: DataFrame) -> DataFrame:
-    """The six headline values: orders, revenue, on-time %, mean review, period range, top category."""
+def kpi_summary_composed(fact: DataFrame) -> DataFrame:
+    """The six headline values computed as separate aggregates (a cross-check of :func:`kpi_summary`)."""
     cards = fact.agg(
         F.count(F.lit(1)).cast("long").alias("Total_Orders"),
         C.from_units(F.sum(C.to_units(F.col("Total_Revenue")))).alias("Total_Revenue"),
@@ -120,8 +120,8 @@ def state_year_revenue_pivot(fact: DataFrame, years: Sequence[int] = PIVOT_YEARS
     )
 
 
-def headline_findings(fact: DataFrame) -> DataFrame:
-    """The ratios quoted as findings (one row, unrounded; null when undefined).
+def headline_findings_composed(fact: DataFrame) -> DataFrame:
+    """The findings computed from the separate insight tables (a cross-check of :func:`headline_findings`).
 
     review_gap: mean review of on-time minus late orders.
     top_category_lead: revenue of the top category over the second.
@@ -163,3 +163,134 @@ def headline_findings(fact: DataFrame) -> DataFrame:
         "peak_growth",
         "credit_card_share",
     )
+
+
+# --------------------------------------------------------------------------
+# Single-pass versions: one scan of the fact, one shuffle
+# --------------------------------------------------------------------------
+
+_BY_CATEGORY, _BY_MONTH, _OVERALL = 1, 2, 3
+
+
+def _one_pass(fact: DataFrame) -> DataFrame:
+    """Per category, per month and overall measures in one grouping-sets aggregate.
+
+    ``grouping_id`` tells the sets apart; rows whose key is null inside a
+    keyed set are kept here and dropped by the readers below.
+    """
+    late, score = F.col("Is_Late"), F.col("review_score")
+    pair = score.isNotNull() & late.isNotNull()
+    agg = fact.groupingSets(
+        [[CATEGORY], ["Purchase_Year", "Purchase_Month_Num"], []],
+        CATEGORY,
+        "Purchase_Year",
+        "Purchase_Month_Num",
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(C.to_units(F.col("Total_Revenue"))), F.lit(0)).alias("rev_c"),
+        F.sum(C.to_units(F.col("Total_Revenue"))).alias("rev_c_or_null"),
+        F.count("Is_Late").alias("known"),
+        F.count_if(late == 1).alias("late"),
+        F.count_if(late == 0).alias("on_time"),
+        F.sum(F.when(pair & (late == 0), score)).alias("score_on_time"),
+        F.count_if(pair & (late == 0)).alias("n_on_time"),
+        F.sum(F.when(pair & (late == 1), score)).alias("score_late"),
+        F.count_if(pair & (late == 1)).alias("n_late"),
+        F.sum(score).alias("score_sum"),
+        F.count(score).alias("score_n"),
+        F.count_if(F.col("payment_type") == "credit_card").alias("card"),
+        F.count("payment_type").alias("typed"),
+    )
+    kind = (
+        F.when(F.col("gid") == 3, _BY_CATEGORY)
+        .when(F.col("gid") == 4, _BY_MONTH)
+        .when(F.col("gid") == 7, _OVERALL)
+    )
+    return agg.withColumn("kind", kind)
+
+
+def kpi_summary(fact: DataFrame) -> DataFrame:
+    """The six headline values: orders, revenue, on-time %, mean review, period range, top category.
+
+    One scan of the fact: overall cards, per-category revenue and the
+    per-month keys come from a single grouping-sets aggregate.
+    """
+    g = _one_pass(fact)
+    cat = (F.col("kind") == _BY_CATEGORY) & F.col(CATEGORY).isNotNull()
+    month = (F.col("kind") == _BY_MONTH) & F.col("Purchase_Year").isNotNull() & F.col("Purchase_Month_Num").isNotNull()
+    overall = F.col("kind") == _OVERALL
+    period = C.period_label(F.col("Purchase_Year"), F.col("Purchase_Month_Num"))
+    top_key = F.when(cat, F.struct((-F.col("rev_c")).alias("neg"), F.col(CATEGORY).alias("cat")))
+    one = g.agg(
+        F.max(F.when(overall, F.col("rows"))).alias("rows"),
+        F.max(F.when(overall, F.col("rev_c_or_null"))).alias("rev_c"),
+        F.max(F.when(overall, F.col("on_time"))).alias("on_time"),
+        F.max(F.when(overall, F.col("known"))).alias("known"),
+        F.max(F.when(overall, F.col("score_sum"))).alias("score_sum"),
+        F.max(F.when(overall, F.col("score_n"))).alias("score_n"),
+        F.min(F.when(month, period)).alias("First_Period"),
+        F.max(F.when(month, period)).alias("Last_Period"),
+        F.min(top_key).getField("cat").alias("Top_Category"),
+    )
+    return one.select(
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("Total_Orders"),
+        C.from_units(F.col("rev_c")).alias("Total_Revenue"),
+        C.ratio_pct(F.col("on_time"), F.col("known")).alias("OnTime_Rate"),
+        F.when(F.col("score_n") > 0, C.mean_half_even(F.col("score_sum"), F.col("score_n"), 1, 2)).alias("Avg_Review"),
+        "First_Period",
+        "Last_Period",
+        "Top_Category",
+    )
+
+
+def headline_findings(fact: DataFrame) -> DataFrame:
+    """The ratios quoted as findings (one row, unrounded; null when undefined).
+
+    review_gap: mean review of on-time minus late orders.
+    top_category_lead: revenue of the top category over the second.
+    late_category_ratio: the riskiest category's late rate (2 dp, as ranked
+    in the late-rate report) over the overall late rate (100 - on-time %).
+    peak_growth: orders in the peak month over orders in the first month.
+    credit_card_share: percent of typed orders whose dominant payment is a card.
+
+    One scan of the fact; the rankings run over the small grouped result.
+    """
+    g = _one_pass(fact)
+    cat = (F.col("kind") == _BY_CATEGORY) & F.col(CATEGORY).isNotNull()
+    month = (F.col("kind") == _BY_MONTH) & F.col("Purchase_Year").isNotNull() & F.col("Purchase_Month_Num").isNotNull()
+    overall = F.col("kind") == _OVERALL
+    late_rate = C.from_units(C.half_even_div(F.col("late") * 10_000, F.col("known")), 100)
+    period = C.period_label(F.col("Purchase_Year"), F.col("Purchase_Month_Num"))
+    rev_rank = F.when(cat, F.struct((-F.col("rev_c")).alias("neg"), F.col(CATEGORY).alias("cat"), F.col("rev_c").alias("v")))
+    g2 = g.withColumn("rev_key", rev_rank)
+    first_two = g2.filter(cat).orderBy(F.col("rev_c").desc(), F.col(CATEGORY).asc()).limit(2).agg(
+        F.min("rev_key").alias("first"), F.max("rev_key").alias("second"), F.count(F.lit(1)).alias("n_cat")
+    )
+    one = g2.agg(
+        F.max(F.when(overall, F.col("score_on_time"))).alias("s0"),
+        F.max(F.when(overall, F.col("n_on_time"))).alias("n0"),
+        F.max(F.when(overall, F.col("score_late"))).alias("s1"),
+        F.max(F.when(overall, F.col("n_late"))).alias("n1"),
+        F.max(F.when(cat & (F.col("known") > 0), late_rate)).alias("top_late"),
+        F.max(F.when(overall, F.col("on_time"))).alias("on_time"),
+        F.max(F.when(overall, F.col("known"))).alias("known"),
+        F.max(F.when(month, F.col("rows"))).alias("peak"),
+        F.min(F.when(month, F.struct(period.alias("p"), F.col("rows").alias("n")))).getField("n").alias("first_month"),
+        F.max(F.when(overall, F.col("card"))).alias("card"),
+        F.max(F.when(overall, F.col("typed"))).alias("typed"),
+    )
+    both = attach_scalars(one, first_two)
+    mean = lambda s, n: F.try_divide(F.col(s).cast("double"), F.col(n).cast("double"))
+    return both.select(
+        (mean("s0", "n0") - mean("s1", "n1")).alias("review_gap"),
+        F.when(
+            F.col("n_cat") >= 2,
+            F.try_divide(F.col("first.v").cast("double"), F.col("second.v").cast("double")),
+        ).alias("top_category_lead"),
+        F.try_divide(
+            F.col("top_late"), F.lit(100.0) - C.ratio_pct(F.col("on_time"), F.col("known"))
+        ).alias("late_category_ratio"),
+        F.try_divide(F.col("peak").cast("double"), F.col("first_month").cast("double")).alias("peak_growth"),
+        F.when(F.col("card") > 0, C.ratio_pct(F.col("card"), F.col("typed"))).alias("credit_card_share"),
+    )
