@@ -342,9 +342,66 @@ def order_fact_with_purchase_features(src: Sources) -> DataFrame:
 def fact_stage_counts(src: Sources) -> DataFrame:
     """Row counts at the sixteen named stages of the fact build.
 
-    Used to spot filtering and join fan-out.  All counts are one Spark job:
-    the branches are unioned, and identical sub-plans share their exchanges.
+    Used to spot filtering and join fan-out.  The counts after each join are
+    computed from key multiplicities instead of the joined rows: the
+    order-grain children have one row per order and never change a count,
+    and a dimension key present k times multiplies each matching row by k
+    (by 1 when absent).  So one narrow plan (order, customer, first product
+    and seller ids plus three small per-key counts) gives every join count
+    exactly, without building a single wide fact row.
     """
+    timeline = order_timeline(src.order_headers).select("order_id", "customer_id")
+    by_order = order_items_by_order(src.order_items)
+    reviews = latest_review_per_order(src.order_reviews)
+    payments = payment_summary(src.order_payments)
+
+    def multiplicity(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    mult = (
+        timeline.join(by_order.select("order_id", "product_id", "seller_id"), "order_id", "left")
+        .join(multiplicity(src.customers, "customer_id", "mc"), "customer_id", "left")
+        .join(multiplicity(product_dimension(src.products, src.category_translation), "product_id", "mp"), "product_id", "left")
+        .join(multiplicity(src.sellers, "seller_id", "ms"), "seller_id", "left")
+        .select(
+            F.coalesce(F.col("mc"), F.lit(1)).alias("mc"),
+            F.coalesce(F.col("mp"), F.lit(1)).alias("mp"),
+            F.coalesce(F.col("ms"), F.lit(1)).alias("ms"),
+        )
+        .withColumn("mcp", F.col("mc") * F.col("mp"))
+        .withColumn("mcps", F.col("mcp") * F.col("ms"))
+    )
+    joins = mult.agg(
+        F.count(F.lit(1)).alias("10_after_items_join"),
+        F.sum("mc").alias("11_after_customers_join"),
+        F.sum("mc").alias("12_after_reviews_join"),
+        F.sum("mcp").alias("13_after_products_join"),
+        F.sum("mcps").alias("14_after_sellers_join"),
+        F.sum("mcps").alias("15_after_payments_join"),
+        F.sum("mcps").alias("16_tbl_analytics_final"),
+    )
+    stages = [
+        ("01_orders_raw", src.order_headers),
+        ("02_orders_filtered", timeline),
+        ("03_items_raw", src.order_items),
+        ("04_items_grouped", by_order),
+        ("05_products_raw", src.products),
+        ("06_reviews_raw", src.order_reviews),
+        ("07_reviews_deduped", reviews),
+        ("08_payments_raw", src.order_payments),
+        ("09_payments_processed", payments),
+    ]
+    counts = [one_row_count(df.select(F.lit(1).alias("one")), name) for name, df in stages]
+    join_counts = joins.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("stage"), F.col(f"`{c}`").cast("long").alias("row_count")) for c in joins.columns])
+        ).alias("x")
+    ).select("x.stage", "x.row_count")
+    return union_all(counts + [join_counts])
+
+
+def fact_stage_counts_by_joining(src: Sources) -> DataFrame:
+    """The same stage counts from the joined rows themselves (a cross-check)."""
     stages = [
         ("01_orders_raw", src.order_headers),
         ("02_orders_filtered", order_timeline(src.order_headers)),
