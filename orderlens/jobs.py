@@ -184,15 +184,15 @@ def delivery_speed_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return I.delivery_speed_distribution(_fact(spark, data_dir))
 
 
-def _saved_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact, building it first."""
-    return order_fact_build(spark, data_dir)
+def _saved_fact(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Build and write the fact in this job's own folder and return the stored copy."""
+    return W.write_order_fact(load_sources(spark, data_dir), job_dir(spark, data_dir, job, "order_fact")).fact
 
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every insight over the saved fact, write them as one report, return it long-form."""
-    report = I.insights_report(_saved_fact(spark, data_dir))
-    folder = job_dir(spark, data_dir, "insights_report")
+    report = I.insights_report(_saved_fact(spark, data_dir, "insights_report"))
+    folder = job_dir(spark, data_dir, "insights_report", "report")
     write_report(report, folder)
     return A.report_as_rows({name: read_table(spark, f"{folder}/{name}", df.schema) for name, df in report.items()})
 
@@ -251,8 +251,8 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole audit of the saved fact, write it as one report, return it long-form."""
-    report = A.quality_report(_saved_fact(spark, data_dir))
-    folder = job_dir(spark, data_dir, "quality_report")
+    report = A.quality_report(_saved_fact(spark, data_dir, "quality_report"))
+    folder = job_dir(spark, data_dir, "quality_report", "report")
     write_report(report, folder)
     return A.report_as_rows({name: read_table(spark, f"{folder}/{name}", df.schema) for name, df in report.items()})
 

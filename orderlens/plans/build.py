@@ -1,23 +1,15 @@
-"""Write-side jobs: build and store the fact, export it, and the full refresh.
+"""Write-side jobs: build and store the fact with its stage counts, export it as CSV.
 
-``write_order_fact`` writes the fact in one pass and records the sixteen
-stage row counts from that same pass with ``DataFrame.observe``: each
-stage of the plan carries a row counter that Spark reports when the write
-finishes, so no stage is recomputed just to be counted.
-
-Stage counts refer to the documented build order (items, customers,
-reviews, products, sellers, payments).  The plan runs the three order-grain
-joins first; those children are order-grain aggregates with one row per
-``order_id``, so they never change a row count, and the counts after the
-dimension joins are the same in either order.
+The fact is written once; the sixteen stage row counts are recorded beside
+it from a narrow pass over key columns, and callers get the stored copy
+read back, so later work reads the written table instead of rebuilding it.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import fact as B
@@ -25,24 +17,10 @@ from orderlens.sources.readers import Sources
 from orderlens.sources.schemas import FACT_COLUMNS, ORDER_FACT
 from orderlens.sources.sinks import read_table, write_table
 
-STAGES = [
-    "01_orders_raw",
-    "02_orders_filtered",
-    "03_items_raw",
-    "04_items_grouped",
-    "05_products_raw",
-    "06_reviews_raw",
-    "07_reviews_deduped",
-    "08_payments_raw",
-    "09_payments_processed",
-    "10_after_items_join",
-    "11_after_customers_join",
-    "12_after_reviews_join",
-    "13_after_products_join",
-    "14_after_sellers_join",
-    "15_after_payments_join",
-    "16_tbl_analytics_final",
-]
+# Stands for a quoted empty field while reading CSV back (a control character
+# that never occurs in exported text).
+EMPTY_MARK = "\u0001"
+
 
 
 @dataclass
@@ -52,71 +30,20 @@ class BuildResult:
     path: str
 
 
-def _count(df: DataFrame, name: str, observations: dict[str, Observation]) -> DataFrame:
-    # Observation names must be unique within a session, so each build gets its own.
-    obs = Observation(f"{name}_{uuid.uuid4().hex}")
-    observations[name] = obs
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"))
-
-
-def observed_fact(src: Sources) -> tuple[DataFrame, dict[str, Observation]]:
-    """The fact plan with a row counter on every stage."""
-    obs: dict[str, Observation] = {}
-    headers = _count(src.order_headers, "orders_raw", obs)
-    timeline = _count(B.order_timeline(headers), "orders_filtered", obs)
-    items = _count(B.order_items_by_order(_count(src.order_items, "items_raw", obs)), "items_grouped", obs)
-    reviews = _count(
-        B.latest_review_per_order(_count(src.order_reviews, "reviews_raw", obs)), "reviews_deduped", obs
-    )
-    payments = _count(
-        B.payment_summary(_count(src.order_payments, "payments_raw", obs)), "payments_processed", obs
-    )
-    products = B.product_dimension(_count(src.products, "products_raw", obs), src.category_translation)
-    customers = src.customers.select("customer_id", "customer_state", "customer_city")
-    sellers = src.sellers.select("seller_id", "seller_state", "seller_city")
-
-    df = timeline.join(items, "order_id", "left").join(reviews, "order_id", "left").join(payments, "order_id", "left")
-    df = _count(df.join(customers, "customer_id", "left"), "after_customers", obs)
-    df = _count(df.join(products, "product_id", "left"), "after_products", obs)
-    df = _count(df.join(sellers, "seller_id", "left").select(*FACT_COLUMNS), "final", obs)
-    return df, obs
-
-
-def _stage_rows(obs: dict[str, Observation]) -> list[tuple[str, int]]:
-    n = {k: int(v.get["rows"]) for k, v in obs.items()}
-    values = [
-        n["orders_raw"],
-        n["orders_filtered"],
-        n["items_raw"],
-        n["items_grouped"],
-        n["products_raw"],
-        n["reviews_raw"],
-        n["reviews_deduped"],
-        n["payments_raw"],
-        n["payments_processed"],
-        n["orders_filtered"],
-        n["after_customers"],
-        n["after_customers"],
-        n["after_products"],
-        n["final"],
-        n["final"],
-        n["final"],
-    ]
-    return list(zip(STAGES, values))
-
-
 def write_order_fact(src: Sources, path: str, fmt: str = "parquet") -> BuildResult:
-    """Build the fact, overwrite ``path`` with it and record stage counts.
+    """Build the fact, overwrite ``path`` with it and record the stage counts beside it.
 
-    Returns the stored fact read back from ``path`` and the stage counts.
+    The stage counts come from key multiplicities (see
+    :func:`orderlens.plans.fact.fact_stage_counts`), a pass over the key
+    columns only, so recording them costs far less than the build itself.
+    Returns the stored fact read back from ``path`` and the stored counts.
     """
     spark: SparkSession = src.spark
-    fact, obs = observed_fact(src)
-    write_table(fact, path, fmt)
-    counts = spark.createDataFrame(_stage_rows(obs), "stage string, row_count bigint")
-    write_table(counts.coalesce(1), f"{path}_stage_counts", "parquet")
+    write_table(B.order_fact(src), path, fmt)
+    counts_path = f"{path}_stage_counts"
+    write_table(B.fact_stage_counts(src).coalesce(1), counts_path, "parquet")
     stored = read_table(spark, path, ORDER_FACT, fmt)
-    return BuildResult(stored, read_table(spark, f"{path}_stage_counts", counts.schema), path)
+    return BuildResult(stored, spark.read.parquet(counts_path), path)
 
 
 def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
@@ -125,9 +52,11 @@ def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
     Null is an empty field and an empty string a quoted ``""``, so both
     survive the round trip; white space and line breaks inside fields are
     kept.  The header is checked against the fact's column names on read.
+    Spark's reader would map a quoted empty field to null as well, so it is
+    read as a marker character and turned back into the empty string.
     """
     write_table(fact.select(*FACT_COLUMNS), path, "csv")
-    return (
+    raw = (
         fact.sparkSession.read.schema(ORDER_FACT)
         .option("header", True)
         .option("enforceSchema", False)
@@ -135,9 +64,16 @@ def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string"
+        else F.col(f.name)
+        for f in ORDER_FACT.fields
+    ]
+    return raw.select(*restored)
