@@ -107,6 +107,28 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING (``key``), with null keys spread out.
+
+    In a shuffled join every null key hashes to the same partition, so a
+    table where many rows lack the key would pile them into one task.  Here
+    the join key is a struct ``(is_null, value)``: a null key becomes
+    ``(true, spread_by)``, which spreads those rows by another column and can
+    never equal a right-hand key ``(false, value)``.  Results are exactly
+    those of the plain left join; null keys still never match.
+    """
+    marker = "__join_key"
+    left_key = F.when(
+        F.col(key).isNull(),
+        F.struct(F.lit(True).alias("is_null"), F.col(spread_by).cast("string").alias("value")),
+    ).otherwise(F.struct(F.lit(False).alias("is_null"), F.col(key).cast("string").alias("value")))
+    right_key = F.struct(F.lit(False).alias("is_null"), F.col(key).cast("string").alias("value"))
+    joined = left.withColumn(marker, left_key).join(
+        right.filter(F.col(key).isNotNull()).withColumn(marker, right_key).drop(key), on=marker, how="left"
+    )
+    return joined.drop(marker)
+
+
 def slice_rows(df: DataFrame, selections: dict[str, Sequence]) -> DataFrame:
     """Keep rows whose value is in every non-empty selection.
 

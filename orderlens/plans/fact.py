@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.relational import one_row_count, union_all
+from orderlens.operators.relational import left_join_spread_nulls, one_row_count, union_all
 from orderlens.sources.readers import Sources
 from orderlens.sources.schemas import FACT_COLUMNS
 
@@ -319,7 +319,10 @@ def _attach(src: Sources, order: list[str], purchase_features: bool = False) ->
     out = []
     for name in order:
         key, child = children[name]
-        df = df.join(child, on=key, how="left")
+        if key == "order_id":
+            df = df.join(child, on=key, how="left")
+        else:
+            df = left_join_spread_nulls(df, child, key, "order_id")
         out.append(df)
     return out
 
