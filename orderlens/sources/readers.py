@@ -100,6 +100,16 @@ class Sources:
             self._cache[name] = read_source(self.spark, self.data_dir, name, self.fmt)
         return self._cache[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A source table with every column the file has, as stored (for audits)."""
+        path = table_path(self.data_dir, name, self.fmt)
+        try:
+            if self.fmt == "csv":
+                return self.spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+            return self.spark.read.parquet(path)
+        except AnalysisException as exc:
+            raise MissingSourceError(path) from exc
+
     def has(self, name: str) -> bool:
         try:
             self.table(name)
@@ -134,3 +144,6 @@ class FrameSources(Sources):
         if name not in self._cache:
             raise MissingSourceError(name)
         return self._cache[name]
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.table(name)
