@@ -376,12 +376,12 @@ def fact_stage_counts(src: Sources) -> DataFrame:
     )
     joins = mult.agg(
         F.count(F.lit(1)).alias("10_after_items_join"),
-        F.sum("mc").alias("11_after_customers_join"),
-        F.sum("mc").alias("12_after_reviews_join"),
-        F.sum("mcp").alias("13_after_products_join"),
-        F.sum("mcps").alias("14_after_sellers_join"),
-        F.sum("mcps").alias("15_after_payments_join"),
-        F.sum("mcps").alias("16_tbl_analytics_final"),
+        F.coalesce(F.sum("mc"), F.lit(0)).alias("11_after_customers_join"),
+        F.coalesce(F.sum("mc"), F.lit(0)).alias("12_after_reviews_join"),
+        F.coalesce(F.sum("mcp"), F.lit(0)).alias("13_after_products_join"),
+        F.coalesce(F.sum("mcps"), F.lit(0)).alias("14_after_sellers_join"),
+        F.coalesce(F.sum("mcps"), F.lit(0)).alias("15_after_payments_join"),
+        F.coalesce(F.sum("mcps"), F.lit(0)).alias("16_tbl_analytics_final"),
     )
     stages = [
         ("01_orders_raw", src.order_headers),
