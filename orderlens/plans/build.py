@@ -30,19 +30,28 @@ class BuildResult:
     path: str
 
 
+# The stored fact is partitioned by purchase year, so reads that slice by
+# year (dashboard slicers, yearly pivots) only open that year's files.
+FACT_PARTITIONS = ["Purchase_Year"]
+
+
 def write_order_fact(src: Sources, path: str, fmt: str = "parquet") -> BuildResult:
     """Build the fact, overwrite ``path`` with it and record the stage counts beside it.
 
+    Parquet output is partitioned by ``Purchase_Year``; rows without a
+    purchase year land in Spark's default partition and read back as null.
+
     The stage counts come from key multiplicities (see
     :func:`orderlens.plans.fact.fact_stage_counts`), a pass over the key
     columns only, so recording them costs far less than the build itself.
     Returns the stored fact read back from ``path`` and the stored counts.
     """
     spark: SparkSession = src.spark
-    write_table(B.order_fact(src), path, fmt)
+    parts = FACT_PARTITIONS if fmt == "parquet" else None
+    write_table(B.order_fact(src), path, fmt, partition_by=parts)
     counts_path = f"{path}_stage_counts"
     write_table(B.fact_stage_counts(src).coalesce(1), counts_path, "parquet")
-    stored = read_table(spark, path, ORDER_FACT, fmt)
+    stored = read_table(spark, path, ORDER_FACT, fmt).select(*FACT_COLUMNS)
     return BuildResult(stored, spark.read.parquet(counts_path), path)
 
 
