@@ -129,6 +129,52 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread_b
     return joined.drop(marker)
 
 
+def pivot_summary(
+    df: DataFrame,
+    rows: Sequence[str],
+    column: str,
+    values: Sequence,
+    measure: Column,
+    name: str = "{value}",
+) -> DataFrame:
+    """Cross-tab of ``measure`` with one output column per listed ``values``.
+
+    The values are given, so Spark does not scan for them, and rows with a
+    value outside the list count toward no column.  A cell is null when the
+    row group has no rows with that value.
+    """
+    wide = df.groupBy(*rows).pivot(column, list(values)).agg(measure)
+    return wide.select(*rows, *[F.col(f"`{v}`").alias(name.format(value=v)) for v in values])
+
+
+def lookup_one(
+    df: DataFrame,
+    dim: DataFrame,
+    key: str,
+    cols: Sequence[str],
+    prefer: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Attach ``cols`` of ``dim`` by ``key`` without ever multiplying rows of ``df``.
+
+    When ``dim`` repeats a key, the row that sorts first by ``prefer``
+    (default: the attached columns themselves, nulls last) is used.  The
+    choice is a ``min`` over an ordering struct in a ``groupBy``, so a
+    heavily repeated key is combined map-side.
+    """
+    order = list(prefer) if prefer is not None else [F.col(c) for c in cols]
+    fields = []
+    for i, c in enumerate(order):
+        fields += [c.isNull().alias(f"__n{i}"), c.alias(f"__o{i}")]
+    fields += [F.col(c).alias(c) for c in cols]
+    one = (
+        dim.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(F.struct(*fields)).alias("__best"))
+        .select(key, *[F.col(f"__best.{c}").alias(c) for c in cols])
+    )
+    return df.join(one, on=key, how="left")
+
+
 def slice_rows(df: DataFrame, selections: dict[str, Sequence]) -> DataFrame:
     """Keep rows whose value is in every non-empty selection.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.relational import attach_scalars, share_of_total, slice_rows
+from orderlens.operators.relational import attach_scalars, pivot_summary, share_of_total, slice_rows
 from orderlens.plans import insights as I
 
 CATEGORY = I.CATEGORY
@@ -110,13 +110,10 @@ def state_year_revenue_pivot(fact: DataFrame, years: Sequence[int] = PIVOT_YEARS
     and null when it has no orders that year.
     """
     base = fact.filter(F.col("customer_state").isNotNull())
-    pivot = (
-        base.groupBy("customer_state")
-        .pivot("Purchase_Year", list(years))
-        .agg(F.coalesce(F.sum(C.to_units(F.col("Total_Revenue"))), F.lit(0)))
-    )
+    cents = F.coalesce(F.sum(C.to_units(F.col("Total_Revenue"))), F.lit(0))
+    pivot = pivot_summary(base, ["customer_state"], "Purchase_Year", list(years), cents, "Revenue_{value}")
     return pivot.select(
-        "customer_state", *[C.from_units(F.col(f"`{y}`")).alias(f"Revenue_{y}") for y in years]
+        "customer_state", *[C.from_units(F.col(f"Revenue_{y}")).alias(f"Revenue_{y}") for y in years]
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.relational import left_join_spread_nulls, one_row_count, union_all
+from orderlens.operators.relational import left_join_spread_nulls, lookup_one, one_row_count, union_all
 from orderlens.sources.readers import Sources
 from orderlens.sources.schemas import FACT_COLUMNS
 
@@ -274,8 +274,7 @@ def one_customer_per_id(customers: DataFrame) -> DataFrame:
 def order_customer_lookup(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Every retained order row with its customer's state and city, never multiplied."""
     timeline = order_timeline(headers).select("order_id", "customer_id")
-    lookup = one_customer_per_id(customers).select("customer_id", "customer_state", "customer_city")
-    return timeline.join(lookup, on="customer_id", how="left").select(
+    return lookup_one(timeline, customers, "customer_id", ["customer_state", "customer_city"]).select(
         "order_id", "customer_id", "customer_state", "customer_city"
     )
 
