@@ -105,8 +105,8 @@ def timestamp_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension, 2016-09-01 to 2018-10-31."""
-    return Dt.date_dimension(spark)
+    """The calendar dimension over every whole month with purchases."""
+    return Dt.date_dimension_for_orders(load_sources(spark, data_dir).order_headers)
 
 
 def daily_orders_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +446,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, data_dir, "full_refresh")
     built = W.write_order_fact(src, f"{base}/order_fact")
     calendar_path = f"{base}/date_dimension"
-    write_table(Dt.date_dimension(spark), calendar_path)
+    write_table(Dt.date_dimension_for_orders(src.order_headers), calendar_path)
     saved = built.fact
     quality = A.quality_report(saved)
     write_report(quality, f"{base}/quality_report")

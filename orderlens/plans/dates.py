@@ -26,9 +26,14 @@ def date_spine(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAU
 
 
 def date_dimension(spark: SparkSession, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """The 12-column calendar: parts, names, ISO week, weekend and month-edge flags."""
+    """The 12-column calendar from ``start`` to ``end``."""
+    return _calendar(date_spine(spark, start, end))
+
+
+def _calendar(days: DataFrame) -> DataFrame:
+    """Calendar attributes of a ``Date`` column: parts, names, ISO week, weekend and month-edge flags."""
     d = F.col("Date")
-    return date_spine(spark, start, end).select(
+    return days.select(
         d,
         F.year(d).cast("int").alias("Year"),
         F.month(d).cast("int").alias("Month_Num"),
@@ -44,6 +49,27 @@ def date_dimension(spark: SparkSession, start: str = DEFAULT_START, end: str = D
     )
 
 
+def purchase_month_range(headers: DataFrame) -> DataFrame:
+    """One row: the first day of the earliest and the last day of the latest purchase month."""
+    day = F.to_date(C.parse_timestamp(F.col("order_purchase_timestamp")))
+    return headers.agg(
+        F.trunc(F.min(day), "month").alias("start"),
+        F.last_day(F.max(day)).alias("end"),
+    )
+
+
+def date_dimension_for_orders(headers: DataFrame) -> DataFrame:
+    """The calendar covering every whole month with purchases in ``headers``.
+
+    The bounds are a global aggregate; the days between them are generated
+    with ``sequence`` (a calendar has a few hundred rows per year).
+    """
+    days = purchase_month_range(headers).select(
+        F.explode(F.sequence(F.col("start"), F.col("end"))).alias("Date")
+    )
+    return _calendar(days)
+
+
 def daily_orders_calendar(
     headers: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
