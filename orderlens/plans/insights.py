@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.relational import attach_scalars, complete_domain, extremes, top_k
+from orderlens.operators.relational import complete_domain, extremes, top_k
 
 CATEGORY = "product_category_name_english"
 
@@ -228,8 +228,9 @@ def delivery_speed_distribution(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Count"))
     )
     full = complete_domain(counts, "Bucket", list(C.SPEED_BUCKETS))
-    total = full.agg(F.sum("Count").alias("__total"))
-    return attach_scalars(full, total).select(
+    # exactly four rows, so the total is a window over the whole (tiny) result
+    total = full.withColumn("__total", F.sum("Count").over(Window.partitionBy()))
+    return total.select(
         "bucket_order",
         "Bucket",
         "Count",
