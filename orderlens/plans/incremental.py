@@ -93,10 +93,19 @@ class IncrementalFact:
 
     def stored_fact(self) -> DataFrame:
         """The stored fact (empty before the first batch)."""
+        return self._stored_with_bucket().select(*FACT_COLUMNS)
+
+    def _stored_with_bucket(self) -> DataFrame:
+        """The stored fact with its ``order_bucket`` partition column.
+
+        Filtering or semi-joining on that column prunes partitions, so a
+        merge reads only the buckets it touches.
+        """
         path = f"{self.root}/fact"
         if not self._exists(path):
-            return self.spark.createDataFrame([], ORDER_FACT)
-        return self.spark.read.parquet(path).select(*FACT_COLUMNS)
+            empty = self.spark.createDataFrame([], ORDER_FACT)
+            return empty.withColumn("order_bucket", F.lit(None).cast("int"))
+        return self.spark.read.parquet(path)
 
     # ---- merge ---------------------------------------------------------------
 
@@ -106,15 +115,17 @@ class IncrementalFact:
         headers = all_rows.order_headers.select("order_id", "customer_id")
         ids.append(headers.join(self.received("customers", batch).select("customer_id"), "customer_id", "left_semi")
                    .select("order_id"))
-        first = B.first_item_per_order(all_rows.order_items)
         new_products = self.received("products", batch).select("product_id")
         categories = self.received("category_translation", batch).select("product_category_name")
-        new_products = new_products.unionByName(
-            all_rows.products.join(categories, "product_category_name", "left_semi").select("product_id")
-        )
-        ids.append(first.join(new_products, "product_id", "left_semi").select("order_id"))
-        ids.append(first.join(self.received("sellers", batch).select("seller_id"), "seller_id", "left_semi")
-                   .select("order_id"))
+        new_sellers = self.received("sellers", batch).select("seller_id")
+        if not (new_products.isEmpty() and categories.isEmpty() and new_sellers.isEmpty()):
+            # only dimension rows make every order's first item relevant
+            first = B.first_item_per_order(all_rows.order_items)
+            new_products = new_products.unionByName(
+                all_rows.products.join(categories, "product_category_name", "left_semi").select("product_id")
+            )
+            ids.append(first.join(new_products, "product_id", "left_semi").select("order_id"))
+            ids.append(first.join(new_sellers, "seller_id", "left_semi").select("order_id"))
         out = ids[0]
         for more in ids[1:]:
             out = out.unionByName(more)
@@ -143,7 +154,7 @@ class IncrementalFact:
                 "order_bucket", order_bucket(F.col("order_id"), self.buckets)
             )
             touched = affected.select("order_bucket").distinct()
-            stored = self.stored_fact().withColumn("order_bucket", order_bucket(F.col("order_id"), self.buckets))
+            stored = self._stored_with_bucket()
             kept = stored.join(touched, "order_bucket", "left_semi").join(affected.select("order_id"), "order_id", "left_anti")
             rebuilt = self._rebuild(affected.select("order_id"), all_rows).withColumn(
                 "order_bucket", order_bucket(F.col("order_id"), self.buckets)
