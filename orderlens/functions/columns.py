@@ -187,6 +187,11 @@ def period_label(year: Column, month: Column) -> Column:
     return F.format_string("%04d-%02d", year, month)
 
 
+def iso_date(date: Column) -> Column:
+    """'2016-09-01'."""
+    return F.date_format(date, "yyyy-MM-dd")
+
+
 def quarter_label(date: Column) -> Column:
     """'Q3 2016'."""
     return F.format_string("Q%d %d", F.quarter(date), F.year(date))

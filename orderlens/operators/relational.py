@@ -6,6 +6,7 @@ by their group key, so the same input always gives the same top-k.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+log = logging.getLogger(__name__)
+
+
+def select_available(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Select ``cols`` in order, skipping (and logging) any that ``df`` lacks."""
+    present = set(df.columns)
+    missing = [c for c in cols if c not in present]
+    if missing:
+        log.warning("columns missing and skipped: %s", missing)
+    return df.select(*[F.col(f"`{c}`") for c in cols if c in present])
+
+
+_COMPARISONS = {
+    ">": lambda c, v: c > v,
+    "<": lambda c, v: c < v,
+    "==": lambda c, v: c == v,
+    ">=": lambda c, v: c >= v,
+    "<=": lambda c, v: c <= v,
+}
+
+
+def filter_threshold(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """Rows where ``col op value`` holds; a null value never matches."""
+    return df.filter(_COMPARISONS[op](F.col(col), F.lit(value)))
+
+
+def group_metrics(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[str, str]]) -> DataFrame:
+    """Named count / sum / mean per group, rows with a null key left out.
+
+    ``metrics`` maps an output name to ``(kind, column)`` with kind one of
+    ``rows`` (all rows), ``count`` (non-null values), ``sum`` (0 when all
+    are null) or ``mean``.
+    """
+    kinds = {
+        "rows": lambda c: F.count(F.lit(1)),
+        "count": lambda c: F.count(c),
+        "sum": lambda c: F.coalesce(F.sum(c), F.lit(0)),
+        "mean": lambda c: F.avg(c),
+    }
+    aggs = [kinds[kind](F.col(column) if column else None).alias(name) for name, (kind, column) in metrics.items()]
+    return drop_missing(df, keys).groupBy(*keys).agg(*aggs)
+
+
+def rate(df: DataFrame, predicate: Column, known: Column, keys: Sequence[str] = (), name: str = "rate") -> DataFrame:
+    """Percent of rows with ``known`` true that satisfy ``predicate``, overall or per group."""
+    kept = drop_missing(df, keys).filter(known) if keys else df.filter(known)
+    agg = F.try_divide(F.count_if(predicate).cast("double") * 100.0, F.count(F.lit(1)).cast("double")).alias(name)
+    return kept.groupBy(*keys).agg(agg)
+
+
+def arg_max(df: DataFrame, by: str, tie: Sequence[Column]) -> DataFrame:
+    """The first row holding the largest ``by`` (ties by ``tie``); no row when empty."""
+    return df.orderBy(F.col(by).desc_nulls_last(), *tie).limit(1)
+
+
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every named column is present."""
     return df.dropna(how="any", subset=list(cols))

@@ -94,3 +94,24 @@ def test_complete_domain_zero_fills_and_drops_unknown(spark):
     counts = spark.createDataFrame([("Fast", 3), ("Other", 9)], "Bucket string, Count long")
     out = complete_domain(counts, "Bucket", ["Fast", "Normal"]).orderBy("bucket_order").collect()
     assert [(r["Bucket"], r["Count"]) for r in out] == [("Fast", 3), ("Normal", 0)]
+
+
+def test_generic_table_operators(spark):
+    from orderlens.functions.columns import iso_date
+    from orderlens.operators.relational import arg_max, filter_threshold, group_metrics, rate, select_available
+
+    df = spark.createDataFrame(
+        [("a", 1, 10.0), ("a", 0, None), ("b", None, 5.0), (None, 1, 1.0)], "k string, late int, v double"
+    )
+    assert select_available(df, ["v", "missing", "k"]).columns == ["v", "k"]
+    assert filter_threshold(df, "v", ">", 5.0).count() == 1
+    assert filter_threshold(df, "late", "==", 1).count() == 2
+    g = {r["k"]: r for r in group_metrics(df, ["k"], {"n": ("rows", ""), "known": ("count", "v"),
+                                                      "total": ("sum", "v"), "avg": ("mean", "v")}).collect()}
+    assert set(g) == {"a", "b"} and g["a"]["n"] == 2 and g["a"]["known"] == 1 and g["a"]["total"] == 10.0
+    r = rate(df, F.col("late") == 0, F.col("late").isNotNull()).first()["rate"]
+    assert r == pytest.approx(100 / 3)
+    per = {x["k"]: x["rate"] for x in rate(df, F.col("late") == 0, F.col("late").isNotNull(), ["k"]).collect()}
+    assert per == {"a": 50.0}
+    assert arg_max(df, "v", [F.col("k")]).first()["v"] == 10.0
+    assert spark.range(1).select(iso_date(F.lit("2016-09-01").cast("date")).alias("d")).first()["d"] == "2016-09-01"
