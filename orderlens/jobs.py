@@ -347,6 +347,20 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lane_distance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance beside delivery days and late rate per seller-to-customer state lane."""
+    src = load_sources(spark, data_dir)
+    return Bz.lane_distance_delivery(
+        src.order_headers, src.order_items, src.sellers, src.customers, src.geolocation
+    )
+
+
+def repeat_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and repeat buyers per first-purchase month."""
+    src = load_sources(spark, data_dir)
+    return Bz.repeat_buyer_cohorts(src.order_headers, src.customers)
+
+
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings grouped by a case-, accent- and space-insensitive form per state."""
     src = load_sources(spark, data_dir)

@@ -129,18 +129,20 @@ def geolocation_zip_centroids(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def seller_customer_distance(
+def _order_geography(
     headers: DataFrame,
     items: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
     geolocation: DataFrame,
 ) -> DataFrame:
-    """Great-circle km between each retained order's customer and first-item seller zip centroids."""
-    orders = B.order_timeline(headers).select("order_id", "customer_id")
-    cust = B.one_customer_per_id(customers).select("customer_id", F.col("customer_zip_code_prefix").alias("c_zip"))
+    """Per retained order row: seller, both states, delivery outcome and the zip-centroid distance."""
+    orders = B.order_timeline(headers).select("order_id", "customer_id", "Total_Delivery_Days", "Is_Late")
+    cust = B.one_customer_per_id(customers).select(
+        "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("c_zip")
+    )
     first = B.first_item_per_order(items).select("order_id", "seller_id")
-    sell = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("s_zip"))
+    sell = sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("s_zip"))
     cent = geolocation_zip_centroids(geolocation).select("zip_code_prefix", "lat", "lng")
     c_cent = cent.select(F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     s_cent = cent.select(F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
@@ -154,10 +156,78 @@ def seller_customer_distance(
     return df.select(
         "order_id",
         "seller_id",
+        "seller_state",
+        "customer_state",
+        "Total_Delivery_Days",
+        "Is_Late",
         C.haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"),
     )
 
 
+def seller_customer_distance(
+    headers: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    geolocation: DataFrame,
+) -> DataFrame:
+    """Great-circle km between each retained order's customer and first-item seller zip centroids."""
+    geo = _order_geography(headers, items, sellers, customers, geolocation)
+    return geo.select("order_id", "seller_id", "distance_km")
+
+
+def lane_distance_delivery(
+    headers: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    geolocation: DataFrame,
+) -> DataFrame:
+    """Per seller-state to customer-state lane: orders, mean distance, mean delivery days, late rate.
+
+    Puts the great-circle distance beside delivery time, to see whether
+    distance explains slow lanes.  Orders count once per retained header
+    row, with the customer row chosen as in the customer lookup.
+    """
+    geo = _order_geography(headers, items, sellers, customers, geolocation)
+    return (
+        geo.filter(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("Order_Count"),
+            F.avg("distance_km").alias("Avg_Distance_Km"),
+            F.avg("Total_Delivery_Days").alias("Avg_Total_Delivery_Days"),
+            _late_rate().alias("Late_Rate"),
+        )
+    )
+
+
+def repeat_buyer_cohorts(headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per first-purchase month: buyers, buyers with more than one order, and the repeat rate.
+
+    A buyer is a ``customer_unique_id``; orders are distinct retained order
+    ids with a valid purchase time.  Two grouped aggregates: per buyer
+    (first month, distinct orders), then per cohort month.
+    """
+    orders = (
+        B.order_timeline(headers, purchase_features=True)
+        .filter(F.col("purchase_date").isNotNull())
+        .select("order_id", "customer_id", "purchase_date")
+    )
+    buyers = B.one_customer_per_id(customers).select("customer_id", "customer_unique_id")
+    per_buyer = (
+        orders.join(buyers, "customer_id", "inner")
+        .filter(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.min("purchase_date").alias("first"), F.count_distinct("order_id").alias("orders"))
+    )
+    cohorts = per_buyer.groupBy(F.date_format("first", "yyyy-MM").alias("Cohort")).agg(
+        F.count(F.lit(1)).cast("long").alias("Buyers"),
+        F.count_if(F.col("orders") > 1).cast("long").alias("Repeat_Buyers"),
+    )
+    return cohorts.withColumn("Repeat_Rate", C.ratio_pct(F.col("Repeat_Buyers"), F.col("Buyers")))
+
+
 def city_spelling_variants(geolocation: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Raw city spellings grouped by state and a case/accent/space-insensitive normal form."""
     pairs = (
