@@ -220,9 +220,9 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius_
 # --------------------------------------------------------------------------
 
 # Unicode blocks whose letters may carry accents in place names: Latin-1
-# Supplement, Latin Extended-A/B, IPA Extensions, Greek/Cyrillic, and Latin
-# Extended Additional.
-_ACCENT_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00))
+# Supplement, Latin Extended-A/B, Greek and Cyrillic, Latin Extended
+# Additional and Greek Extended.
+_ACCENT_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2000))
 
 
 @lru_cache(maxsize=1)

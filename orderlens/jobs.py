@@ -10,6 +10,7 @@ result read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators.relational import union_all
 from orderlens.plans import approx as Ax
@@ -473,6 +474,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, path in artifacts:
         df = spark.read.parquet(path)
         frames.append(
-            df.groupBy().count().selectExpr(f"'{name}' AS artifact", f"'{path}' AS path", "CAST(count AS BIGINT) AS row_count")
+            df.groupBy().count().select(
+                F.lit(name).alias("artifact"), F.lit(path).alias("path"), F.col("count").cast("long").alias("row_count")
+            )
         )
     return union_all(frames)
