@@ -46,7 +46,8 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Re-running the job over the same input replaces the earlier copy; jobs
     over different inputs never collide.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "orderlens", tag, *parts])
 
 
