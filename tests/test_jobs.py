@@ -128,3 +128,17 @@ def test_frame_sources_reject_missing_tables(spark):
         FrameSources(spark, {}).order_headers
     with pytest.raises(MissingSourceError):
         load_sources(spark, "/nonexistent-folder").order_headers
+
+
+def test_approx_top_sellers_bounds(spark, sf001):
+    got = {r["seller_id"]: r["est_rows"] for r in jobs.approx_top_sellers(spark, sf001).collect()}
+    items = pd.read_parquet(os.path.join(sf001, "order_items.parquet"))
+    counts = items.seller_id.dropna().value_counts()
+    n = int(counts.sum())
+    for seller, c in counts.items():
+        if c >= 0.01 * n:
+            assert seller in got
+        if c < 0.005 * n:
+            assert seller not in got
+    for seller, est in got.items():
+        assert abs(est - counts[seller]) <= 0.001 * n
