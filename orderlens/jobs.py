@@ -362,6 +362,14 @@ def repeat_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bz.repeat_buyer_cohorts(src.order_headers, src.customers)
 
 
+def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often repeat buyers' later orders fall in another category than their first."""
+    src = load_sources(spark, data_dir)
+    return Bz.category_cross_sell(
+        src.order_headers, src.order_items, src.products, src.category_translation, src.customers
+    )
+
+
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings grouped by a case-, accent- and space-insensitive form per state."""
     src = load_sources(spark, data_dir)

@@ -244,3 +244,46 @@ def city_spelling_variants(geolocation: DataFrame, customers: DataFrame, sellers
             F.count(F.lit(1)).cast("long").alias("row_count"),
         )
     )
+
+
+def category_cross_sell(
+    headers: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per category of a repeat buyer's first order: how often later orders change category.
+
+    Orders are distinct retained order ids with a valid purchase time and a
+    known first-item category; a buyer is a ``customer_unique_id`` with two
+    or more such orders.  The first order is the earliest (ties to the
+    smaller order id), found with a ``min`` over an ordering struct per
+    buyer, so even a buyer with a huge order history is combined map-side.
+    """
+    times = B.parsed_order_times(B.retained_orders(headers)).select("order_id", "customer_id", "purchased")
+    orders = (
+        times.filter(F.col("purchased").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("customer_id").alias("customer_id"), F.min("purchased").alias("purchased"))
+    )
+    category = B.first_item_per_order(items).join(B.product_dimension(products, translation), "product_id", "inner")
+    buyers = B.one_customer_per_id(customers).select("customer_id", "customer_unique_id")
+    per_order = (
+        orders.join(category.select("order_id", F.col(CATEGORY).alias("cat")), "order_id", "inner")
+        .join(buyers, "customer_id", "inner")
+        .filter(F.col("cat").isNotNull() & F.col("customer_unique_id").isNotNull())
+        .select("customer_unique_id", "order_id", "purchased", "cat")
+    )
+    first = (
+        per_order.groupBy("customer_unique_id")
+        .agg(
+            F.min(F.struct("purchased", "order_id", "cat")).alias("f"),
+            F.count(F.lit(1)).alias("n"),
+        )
+        .filter(F.col("n") >= 2)
+        .select("customer_unique_id", F.col("f.order_id").alias("first_order"), F.col("f.cat").alias("first_cat"))
+    )
+    later = per_order.join(first, "customer_unique_id", "inner").filter(F.col("order_id") != F.col("first_order"))
+    return later.groupBy(F.col("first_cat").alias(CATEGORY)).agg(
+        F.count_distinct("customer_unique_id").cast("long").alias("Repeat_Buyers"),
+        F.count(F.lit(1)).cast("long").alias("Later_Orders"),
+        F.count_if(F.col("cat") != F.col("first_cat")).cast("long").alias("Cross_Category_Orders"),
+        C.ratio_pct(F.count_if(F.col("cat") != F.col("first_cat")), F.count(F.lit(1))).alias("Cross_Share"),
+    )
