@@ -370,6 +370,12 @@ def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_review_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: reviews, answered share, mean answer delay and mean score."""
+    src = load_sources(spark, data_dir)
+    return Bz.seller_review_response(src.order_reviews, src.order_items)
+
+
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings grouped by a case-, accent- and space-insensitive form per state."""
     src = load_sources(spark, data_dir)

@@ -287,3 +287,33 @@ def category_cross_sell(
         F.count_if(F.col("cat") != F.col("first_cat")).cast("long").alias("Cross_Category_Orders"),
         C.ratio_pct(F.count_if(F.col("cat") != F.col("first_cat")), F.count(F.lit(1))).alias("Cross_Share"),
     )
+
+
+def seller_review_response(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller of an order's first item: reviews, answered share, answer delay and mean score.
+
+    Every review row counts (an order may have several).  A review is
+    answered when both its creation date and its answer time parse; the
+    delay is in hours (exact seconds / 3600) and may be negative in dirty
+    rows.  Reviews and first items are both order-grain, so they meet in
+    one join on ``order_id``; the seller aggregate combines map-side, so
+    the seller with a tenth of all items is just a larger counter.
+    """
+    created = C.parse_timestamp("review_creation_date")
+    answered = C.parse_timestamp("review_answer_timestamp")
+    seconds = F.timestamp_diff("SECOND", created, answered)
+    rows = reviews.filter(F.col("order_id").isNotNull()).select(
+        "order_id", "review_score", seconds.alias("answer_seconds")
+    )
+    first = B.first_item_per_order(items).select("order_id", "seller_id").filter(F.col("seller_id").isNotNull())
+    return (
+        rows.join(first, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("Reviews"),
+            F.count("answer_seconds").cast("long").alias("Answered"),
+            C.ratio_pct(F.count("answer_seconds"), F.count(F.lit(1))).alias("Answered_Pct"),
+            (F.avg("answer_seconds") / F.lit(3600.0)).alias("Avg_Answer_Hours"),
+            F.avg("review_score").alias("Avg_Score"),
+        )
+    )
