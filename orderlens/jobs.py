@@ -370,6 +370,11 @@ def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and quarter: late rate and its change from the previous quarter."""
+    return Bz.seller_late_trend(_fact(spark, data_dir))
+
+
 def seller_review_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: reviews, answered share, mean answer delay and mean score."""
     src = load_sources(spark, data_dir)

@@ -8,7 +8,7 @@ a larger task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
@@ -317,3 +317,26 @@ def seller_review_response(reviews: DataFrame, items: DataFrame) -> DataFrame:
             F.avg("review_score").alias("Avg_Score"),
         )
     )
+
+
+def seller_late_trend(fact: DataFrame) -> DataFrame:
+    """Per seller and purchase quarter: orders, late rate, and its change from the seller's previous quarter.
+
+    The fact is first reduced to one row per seller and quarter (map-side
+    combined), so the ``lag`` window then runs over a handful of rows per
+    seller, however many orders the seller has.  The change is null for a
+    seller's first quarter or when either rate is undefined.
+    """
+    per_quarter = (
+        fact.filter(F.col("seller_id").isNotNull() & F.col("Purchase_Year").isNotNull() & F.col("Purchase_Quarter").isNotNull())
+        .groupBy("seller_id", "Purchase_Year", "Purchase_Quarter")
+        .agg(F.count(F.lit(1)).cast("long").alias("Order_Count"), _late_rate().alias("Late_Rate"))
+    )
+    previous = F.lag("Late_Rate").over(Window.partitionBy("seller_id").orderBy("Purchase_Year", "Purchase_Quarter"))
+    return per_quarter.select(
+        "seller_id",
+        F.format_string("%d-Q%d", F.col("Purchase_Year"), F.col("Purchase_Quarter")).alias("Quarter"),
+        "Order_Count",
+        "Late_Rate",
+        (F.col("Late_Rate") - previous).alias("Late_Rate_Change"),
+    )
