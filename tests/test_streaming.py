@@ -84,3 +84,66 @@ def test_late_alerts_once(spark, odd_dir, scratch):
         assert got["order_id"].is_unique
         raw = spark.read.parquet(os.path.join(out, "table"))
         assert raw.groupBy("order_id").count().filter("count > 1").count() == 0
+
+
+def _land(parts, upto, watched):
+    for p in parts[:upto]:
+        target = os.path.join(watched, os.path.basename(p))
+        if not os.path.exists(target):
+            os.link(p, target)
+
+
+def _split_any(src_file: str, parts: int, folder: str) -> list[str]:
+    table = pq.read_table(src_file)
+    size = (table.num_rows + parts - 1) // parts
+    paths = []
+    for p in range(parts):
+        path = os.path.join(folder, f"part-{p}.parquet")
+        pq.write_table(table.slice(p * size, size), path)
+        paths.append(path)
+    return paths
+
+
+def test_review_and_seller_counters_restart(spark, odd_dir, scratch):
+    from orderlens.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
+
+    for table, schema, run, check in [
+        ("order_reviews", ORDER_REVIEWS, St.stream_review_daily, "review"),
+        ("order_items", ORDER_ITEMS, St.stream_seller_revenue, "seller"),
+    ]:
+        staged = os.path.join(scratch, table, "staged")
+        watched = os.path.join(scratch, table, "watched")
+        os.makedirs(staged)
+        os.makedirs(watched)
+        parts = _split_any(os.path.join(odd_dir, f"{table}.parquet"), 3, staged)
+        out = os.path.join(scratch, table, "out")
+        for upto in (1, 3, 3):
+            _land(parts, upto, watched)
+            got = run(spark, watched, out).toPandas()
+            rows = spark.read.schema(schema).parquet(watched)
+            if check == "review":
+                day = F.to_date(C.parse_timestamp("review_creation_date"))
+                expected = (
+                    rows.select(day.alias("review_date"), "review_score")
+                    .filter(F.col("review_date").isNotNull())
+                    .groupBy("review_date")
+                    .agg(
+                        F.count(F.lit(1)).alias("Review_Count"),
+                        F.avg("review_score").alias("Avg_Score"),
+                        F.count_if(F.col("review_score") <= 2).alias("Negative_Count"),
+                    )
+                )
+            else:
+                day = F.to_date(C.parse_timestamp("shipping_limit_date"))
+                cents = F.round(F.col("price") * 100).cast("long") + F.round(F.col("freight_value") * 100).cast("long")
+                expected = (
+                    rows.select("seller_id", day.alias("ship_day"), cents.alias("c"))
+                    .filter(F.col("seller_id").isNotNull() & F.col("ship_day").isNotNull())
+                    .groupBy("seller_id", "ship_day")
+                    .agg(F.count(F.lit(1)).alias("Item_Rows"), (F.coalesce(F.sum("c"), F.lit(0)) / 100.0).alias("Revenue"))
+                )
+            exp = expected.toPandas()
+            for col in exp.columns:
+                if col.endswith("Count") or col in ("Item_Rows",):
+                    exp[col] = exp[col].astype("int64")
+            assert_same_rows(got, exp[list(got.columns)])
