@@ -3,7 +3,7 @@
     python -m orderlens <job> <data_dir> [--out PATH] [--format parquet|csv] [--show N]
 
 Without ``--out`` the result is printed (first N rows); with it the result
-is written there, replacing an earlier copy.  ``python -m orderlens --list``
+is written there (an existing path is only replaced with ``--replace``).  ``python -m orderlens --list``
 names every job.
 """
 
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet exports")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--replace", action="store_true", help="replace an existing copy at --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"orderlens-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        write_table(result, args.out, args.format)
+        write_table(result, args.out, args.format, replace=args.replace)
     else:
         result.show(args.show, truncate=False)
     return 0

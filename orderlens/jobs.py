@@ -4,7 +4,7 @@
 what it needs, builds its plan and returns the result DataFrame without
 running it (except jobs whose purpose is to write: they write under the
 shared folder named by ``spark.checkpoint.dir`` and return the stored
-result read back).
+result read back).  A job replaces only the copies in its own job folder.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order fact, write it (replacing any earlier copy) and return it read back."""
     src = load_sources(spark, data_dir)
-    return W.write_order_fact(src, job_dir(spark, data_dir, "order_fact")).fact
+    return W.write_order_fact(src, job_dir(spark, data_dir, "order_fact"), replace=True).fact
 
 
 def order_fact_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +94,14 @@ def order_fact_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact as headered CSV and return the rows read back."""
-    return W.export_fact_csv(_fact(spark, data_dir), job_dir(spark, data_dir, "order_fact_csv"))
+    return W.export_fact_csv(_fact(spark, data_dir), job_dir(spark, data_dir, "order_fact_csv"), replace=True)
 
 
 def timestamp_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every unparseable raw timestamp value to its own table and return it."""
     bad = Qr.timestamp_quarantine(load_sources(spark, data_dir))
     path = job_dir(spark, data_dir, "timestamp_quarantine")
-    write_table(bad, path)
+    write_table(bad, path, replace=True)
     return read_table(spark, path, bad.schema)
 
 
@@ -187,14 +187,14 @@ def delivery_speed_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _saved_fact(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Build and write the fact in this job's own folder and return the stored copy."""
-    return W.write_order_fact(load_sources(spark, data_dir), job_dir(spark, data_dir, job, "order_fact")).fact
+    return W.write_order_fact(load_sources(spark, data_dir), job_dir(spark, data_dir, job, "order_fact"), replace=True).fact
 
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every insight over the saved fact, write them as one report, return it long-form."""
     report = I.insights_report(_saved_fact(spark, data_dir, "insights_report"))
     folder = job_dir(spark, data_dir, "insights_report", "report")
-    write_report(report, folder)
+    write_report(report, folder, replace=True)
     return A.report_as_rows({name: read_table(spark, f"{folder}/{name}", df.schema) for name, df in report.items()})
 
 
@@ -254,7 +254,7 @@ def quality_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole audit of the saved fact, write it as one report, return it long-form."""
     report = A.quality_report(_saved_fact(spark, data_dir, "quality_report"))
     folder = job_dir(spark, data_dir, "quality_report", "report")
-    write_report(report, folder)
+    write_report(report, folder, replace=True)
     return A.report_as_rows({name: read_table(spark, f"{folder}/{name}", df.schema) for name, df in report.items()})
 
 
@@ -478,14 +478,14 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src = load_sources(spark, data_dir)
     base = job_dir(spark, data_dir, "full_refresh")
-    built = W.write_order_fact(src, f"{base}/order_fact")
+    built = W.write_order_fact(src, f"{base}/order_fact", replace=True)
     calendar_path = f"{base}/date_dimension"
-    write_table(Dt.date_dimension_for_orders(src.order_headers), calendar_path)
+    write_table(Dt.date_dimension_for_orders(src.order_headers), calendar_path, replace=True)
     saved = built.fact
     quality = A.quality_report(saved)
-    write_report(quality, f"{base}/quality_report")
+    write_report(quality, f"{base}/quality_report", replace=True)
     insight = I.insights_report(saved)
-    write_report(insight, f"{base}/insights_report")
+    write_report(insight, f"{base}/insights_report", replace=True)
     artifacts = [("order_fact", built.path), ("order_fact_stage_counts", f"{built.path}_stage_counts"), ("date_dimension", calendar_path)]
     artifacts += [(f"quality_report/{n}", f"{base}/quality_report/{n}") for n in quality]
     artifacts += [(f"insights_report/{n}", f"{base}/insights_report/{n}") for n in insight]

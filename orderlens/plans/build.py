@@ -35,8 +35,10 @@ class BuildResult:
 FACT_PARTITIONS = ["Purchase_Year"]
 
 
-def write_order_fact(src: Sources, path: str, fmt: str = "parquet") -> BuildResult:
-    """Build the fact, overwrite ``path`` with it and record the stage counts beside it.
+def write_order_fact(src: Sources, path: str, fmt: str = "parquet", replace: bool = False) -> BuildResult:
+    """Build the fact, write it to ``path`` and record the stage counts beside it.
+
+    ``replace`` allows replacing an earlier copy at ``path``.
 
     Parquet output is partitioned by ``Purchase_Year``; rows without a
     purchase year land in Spark's default partition and read back as null.
@@ -48,14 +50,14 @@ def write_order_fact(src: Sources, path: str, fmt: str = "parquet") -> BuildResu
     """
     spark: SparkSession = src.spark
     parts = FACT_PARTITIONS if fmt == "parquet" else None
-    write_table(B.order_fact(src), path, fmt, partition_by=parts)
+    write_table(B.order_fact(src), path, fmt, partition_by=parts, replace=replace)
     counts_path = f"{path}_stage_counts"
-    write_table(B.fact_stage_counts(src).coalesce(1), counts_path, "parquet")
+    write_table(B.fact_stage_counts(src).coalesce(1), counts_path, "parquet", replace=replace)
     stored = read_table(spark, path, ORDER_FACT, fmt).select(*FACT_COLUMNS)
     return BuildResult(stored, spark.read.parquet(counts_path), path)
 
 
-def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
+def export_fact_csv(fact: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write the fact as a headered CSV folder and return it read back with fact types.
 
     Null is an empty field and an empty string a quoted ``""``, so both
@@ -64,7 +66,7 @@ def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
     Spark's reader would map a quoted empty field to null as well, so it is
     read as a marker character and turned back into the empty string.
     """
-    write_table(fact.select(*FACT_COLUMNS), path, "csv")
+    write_table(fact.select(*FACT_COLUMNS), path, "csv", replace=replace)
     raw = (
         fact.sparkSession.read.schema(ORDER_FACT)
         .option("header", True)

@@ -1,7 +1,10 @@
-"""Sinks: write tables and reports, replacing any earlier copy.
+"""Sinks: write tables and reports.
 
 Writes go through Spark's committer, so a job that dies half-way leaves the
-previous copy or nothing, never a mix, and a re-run simply overwrites.
+previous copy or nothing, never a mix.  A write never replaces an existing
+path unless the caller says so with ``replace=True``; the jobs do that only
+for the folders they own under the shared job folder, so a path handed in
+by a user is never deleted.
 """
 
 from __future__ import annotations
@@ -16,9 +19,14 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    replace: bool = False,
 ) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet or headered CSV."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to ``path`` as Parquet or headered CSV.
+
+    Fails if ``path`` exists, unless ``replace`` is set, in which case the
+    earlier copy is replaced.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -58,7 +66,9 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     return read_parquet(spark, path, schema)
 
 
-def write_report(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
+def write_report(
+    tables: dict[str, DataFrame], folder: str, fmt: str = "parquet", replace: bool = False
+) -> dict[str, str]:
     """Write each named result table of a report under ``folder``.
 
     Returns the path of every table written.  Result tables are small
@@ -67,6 +77,6 @@ def write_report(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
     paths = {}
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_table(df.coalesce(1), path, fmt)
+        write_table(df.coalesce(1), path, fmt, replace=replace)
         paths[name] = path
     return paths

@@ -9,15 +9,17 @@ running result in Spark's checkpointed state store:
 * the alerts drop repeats of an order id with checkpointed state, so an
   order alerts once however often its rows arrive, also across restarts.
 
-Results go to a stored table through ``foreachBatch``: micro-batch ``N``
-writes its changed rows to ``<table>/batch_id=N`` with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding
-to it.  Together with the checkpoint this makes the sink exactly-once.
-Reading the table takes, per key, the row of the latest batch.
+Results go to a stored table through ``foreachBatch``: each attempt of
+micro-batch ``N`` writes its changed rows to its own folder
+``<table>/batch_id=N/attempt=<id>``; nothing is ever deleted.  A batch
+replayed after a failure writes the same rows again, and reading the table
+takes one row per key from the latest batch, so replays collapse: with the
+checkpoint this makes the result exactly-once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +59,18 @@ def run_to_table(
     checkpoint: str,
     output_mode: str = "update",
 ) -> None:
-    """Run ``result`` over everything available now, appending per-batch output to ``table``.
+    """Run ``result`` over everything available now, adding per-batch output to ``table``.
 
     Re-running resumes from ``checkpoint``: files already processed are not
-    read again, and a batch interrupted mid-write is replayed into the same
-    ``batch_id`` folder.
+    read again, and a batch interrupted mid-write is replayed as a new
+    attempt of the same ``batch_id``.
     """
     spark = result.sparkSession
-    empty = spark.createDataFrame([], result.schema)
-    empty.write.mode("overwrite").parquet(f"{table}/batch_id=-1")
+    # an empty attempt so the table exists (with its schema) before any data arrives
+    spark.createDataFrame([], result.schema).write.parquet(f"{table}/batch_id=-1/attempt=a{uuid.uuid4().hex}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     query = (
         result.writeStream.outputMode(output_mode)
@@ -83,7 +85,7 @@ def run_to_table(
 def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The stored table: for each key, the values written by the latest batch."""
     changes = spark.read.parquet(table)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct("batch_id", "attempt"))
     return changes.groupBy(*keys).agg(latest.alias("__v")).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
@@ -161,8 +163,8 @@ def _run(
     mode: str,
 ) -> str:
     _use_rocksdb_state(spark)
-    table = f"{out_dir}/table"
-    run_to_table(build(source), table, f"{out_dir}/checkpoint", mode)
+    table = f"{out_dir}/changes"
+    run_to_table(build(source), table, f"{out_dir}/progress", mode)
     return table
 
 

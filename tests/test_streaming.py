@@ -82,8 +82,8 @@ def test_late_alerts_once(spark, odd_dir, scratch):
         late = order_timeline(headers).filter(F.col("Is_Late") == 1).select("order_id").distinct().count()
         assert len(got) == late
         assert got["order_id"].is_unique
-        raw = spark.read.parquet(os.path.join(out, "table"))
-        assert raw.groupBy("order_id").count().filter("count > 1").count() == 0
+        raw = spark.read.parquet(os.path.join(out, "changes"))
+        assert raw.groupBy("order_id").agg(F.countDistinct("batch_id").alias("n")).filter("n > 1").count() == 0
 
 
 def _land(parts, upto, watched):
