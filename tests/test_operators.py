@@ -115,3 +115,28 @@ def test_generic_table_operators(spark):
     assert per == {"a": 50.0}
     assert arg_max(df, "v", [F.col("k")]).first()["v"] == 10.0
     assert spark.range(1).select(iso_date(F.lit("2016-09-01").cast("date")).alias("d")).first()["d"] == "2016-09-01"
+
+
+def test_lookup_one_never_multiplies_rows(spark):
+    from orderlens.operators.relational import lookup_one
+
+    # made-up rows: key c1 repeated many times with different states, c3 absent from the dimension
+    left = spark.createDataFrame([("o1", "c1"), ("o2", "c1"), ("o3", "c3"), ("o4", None)], "order_id string, cid string")
+    dim_rows = [("c1", "SP", "b")] * 500 + [("c1", "AC", "z"), ("c1", None, "a"), ("c2", "RJ", "x")]
+    dim = spark.createDataFrame(dim_rows, "cid string, state string, city string")
+    out = {r["order_id"]: (r["state"], r["city"]) for r in lookup_one(left, dim, "cid", ["state", "city"]).collect()}
+    assert out == {"o1": ("AC", "z"), "o2": ("AC", "z"), "o3": (None, None), "o4": (None, None)}
+
+
+def test_pivot_summary_listed_values_only(spark):
+    from orderlens.operators.relational import pivot_summary
+
+    df = spark.createDataFrame(
+        [("a", 2016, 1.0), ("a", 2017, 2.0), ("a", 2017, None), ("b", 2019, 5.0), ("b", 2016, None)],
+        "k string, y int, v double",
+    )
+    out = {
+        r["k"]: (r["Y_2016"], r["Y_2017"])
+        for r in pivot_summary(df, ["k"], "y", [2016, 2017], F.coalesce(F.sum("v"), F.lit(0.0)), "Y_{value}").collect()
+    }
+    assert out == {"a": (1.0, 2.0), "b": (0.0, None)}
