@@ -17,6 +17,8 @@ from orderlens.llm.decontamination import benchmark_overlap
 from orderlens.llm.exact_duplicates import equal_text_groups
 from orderlens.llm.language import identify_languages, learn_profiles
 from orderlens.llm.main_text import extract_main_text
+from orderlens.llm.near_duplicates import near_duplicate_classes
+from orderlens.llm.repeated_text import remove_repeats
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.toxicity import fit_classifier, score_texts
 
@@ -74,3 +76,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = learn_profiles(docs.where(_fold("doc_id", 4) != 2))
     held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that differ in a few words, and which one of each class stays."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that also begin elsewhere."""
+    return remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
