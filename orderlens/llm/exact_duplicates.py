@@ -47,7 +47,7 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         )
         ended = F.col("n").isNull() | (F.length("digit") < width)
         split = work.save(
-            digits.join(groups, ["grp", "digit"], "left").select(
+            digits.join(groups.hint("merge"), ["grp", "digit"], "left").select(
                 F.lit(level).alias("level"),
                 F.monotonically_increasing_id().alias("row"),
                 "id",
