@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only timestamp text the exports use: 'yyyy-MM-dd HH:mm:ss'.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 SECONDS_PER_DAY = 86_400
 
@@ -219,10 +219,8 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius_
 # Text normal form for place names
 # --------------------------------------------------------------------------
 
-# Unicode blocks whose letters may carry accents in place names: Latin-1
-# Supplement, Latin Extended-A/B, Greek and Cyrillic, Latin Extended
-# Additional and Greek Extended.
-_ACCENT_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2000))
+# The planes of Unicode that hold letters made of a base letter and marks.
+_ACCENTED = range(0x00C0, 0x30000)
 
 
 @lru_cache(maxsize=1)
@@ -233,15 +231,11 @@ def _unaccent_table() -> tuple[str, str]:
     its base letter exactly as NFD followed by dropping marks would.
     """
     src, dst = [], []
-    for lo, hi in _ACCENT_BLOCKS:
-        for code in range(lo, hi):
-            ch = chr(code)
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c)
-            )
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
+    for ch in map(chr, _ACCENTED):
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+        if base != ch and len(base) == 1:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 
@@ -251,6 +245,6 @@ def normalize_place(c: Column | str) -> Column:
     'SÃO  X', 'são  x ' and 'sao  x' all become 'sao  x'.
     """
     src, dst = _unaccent_table()
-    text = F.lower(F.trim(_col(c)))
+    text = F.lower(F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", ""))
     text = F.translate(text, src, dst)
     return F.regexp_replace(text, r"\p{M}+", "")

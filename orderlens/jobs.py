@@ -26,7 +26,7 @@ from orderlens.plans import quarantine as Qr
 from orderlens.operators import quality as Q
 from orderlens.session import job_dir
 from orderlens.streaming import counters as St
-from orderlens.sources.readers import load_sources
+from orderlens.sources.readers import MissingSourceError, load_sources
 from orderlens.sources.sinks import write_report, write_table, read_table
 
 
@@ -206,7 +206,11 @@ def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of every source table and of the fact."""
     src = load_sources(spark, data_dir)
-    return A.table_shape_audit(src, B.order_fact(src))
+    try:
+        fact = B.order_fact(src)
+    except MissingSourceError:  # no fact without its sources; the others are still reported
+        fact = None
+    return A.table_shape_audit(src, fact)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@
 column or group in one task:
 
 1. values are reduced to a histogram of distinct values (map-side combined);
-2. the histogram is range-partitioned by (group, value), so even one huge
-   group spreads over many tasks, and each task ranks its own slice;
-3. per-partition totals (one row per partition and group) give each slice
-   its starting rank;
+2. each group's range of values is cut into many equal slices, so even one
+   huge group spreads over many tasks, and each slice is ranked by itself; a
+   value's slice depends on nothing but the data;
+3. totals (one row per slice and group) give each slice its starting rank;
 4. the rows holding the wanted ranks are picked out with a ``groupBy``.
 
 ``approx_percentiles`` is Spark's ``percentile_approx`` (Greenwald-Khanna
@@ -36,7 +36,7 @@ def exact_percentiles(
     value_col: str,
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
-    partitions: int | None = None,
+    slices: int = 4096,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per group.
 
@@ -45,9 +45,6 @@ def exact_percentiles(
     ``q0_5`` for 0.5 and so on.  Nulls are ignored.
     """
     g = list(group_cols)
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     v = F.col(value_col).cast("double")
     hist = (
         df.select(*g, v.alias("v"))
@@ -55,7 +52,10 @@ def exact_percentiles(
         .groupBy(*g, "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ranged = hist.repartitionByRange(partitions, *g, "v").withColumn("pid", F.spark_partition_id())
+    ends = hist.groupBy(*g).agg(F.min("v").alias("__lo"), F.max("v").alias("__hi"))
+    ranged = hist.join(ends, on=g) if g else attach_scalars(hist, ends)
+    place = (F.col("v") - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))
+    ranged = ranged.withColumn("pid", F.when(F.col("__hi") > F.col("__lo"), F.floor(place * slices)).otherwise(F.lit(0))).drop("__lo", "__hi")
     slice_window = Window.partitionBy("pid", *g).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("local_end", F.sum("cnt").over(slice_window))
 

@@ -1,62 +1,14 @@
-"""Streaming summaries for very large inputs.
+"""Frequent values of very large inputs.
 
-``heavy_hitters`` finds the frequent values of a column in one pass with a
-mergeable Misra-Gries summary: every task keeps at most ``counters``
-counters for its own rows (a batch at a time, so memory stays bounded), and
-the per-task summaries are merged by a ``groupBy`` over at most
-``counters`` rows per task.  Each merged estimate undercounts the true
-frequency by at most ``N / (counters + 1)``, where ``N`` is the number of
-non-null values, which makes a frequency threshold exact up to that bound.
+Spark's ``approx_top_k`` keeps a mergeable sketch of the most frequent values;
+this module turns it into a report by share of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.relational import attach_scalars
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of the ``value`` column of one partition."""
-    summary: dict = {}
-    total = 0
-    for batch in batches:
-        values = batch["value"].dropna()
-        total += len(values)
-        for key, n in values.value_counts(sort=False).items():
-            summary[key] = summary.get(key, 0) + int(n)
-        if len(summary) > counters:
-            cut = sorted(summary.values(), reverse=True)[counters]
-            summary = {key: n - cut for key, n in summary.items() if n > cut}
-    yield pd.DataFrame(
-        {
-            "value": list(summary.keys()) + [None],
-            "n": list(summary.values()) + [total],
-            "is_total": [False] * len(summary) + [True],
-        }
-    )
-
-
-def heavy_hitters(df: DataFrame, col: str, counters: int = 2000) -> DataFrame:
-    """Estimated counts of the frequent values of ``col``, and the total count.
-
-    Returns ``value``, ``est`` (a lower bound within ``N/(counters+1)`` of
-    the true count) and ``total`` (``N``, exact) for every value that
-    survived in some task's summary.
-    """
-    values = df.select(F.col(col).cast("string").alias("value"))
-    summaries = values.mapInPandas(
-        lambda it: _misra_gries(it, counters), "value string, n long, is_total boolean"
-    )
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("n").alias("n"))
-    total = merged.filter(F.col("is_total")).agg(F.sum("n").alias("total"))
-    est = merged.filter(~F.col("is_total")).select("value", F.col("n").alias("est"))
-    return attach_scalars(est, total)
-
 
 def frequent_values(
     df: DataFrame,
@@ -65,16 +17,19 @@ def frequent_values(
     exclude_share: float = 0.005,
     error_share: float = 0.001,
 ) -> DataFrame:
-    """Values holding at least ``report_share`` of the rows, none below ``exclude_share``.
+    """Values holding at least ``report_share`` of the non-null rows, none below ``exclude_share``.
 
-    The summary size is chosen so the count error stays within
-    ``error_share`` of all rows and below half the gap between the two
-    shares; values are reported when their estimate clears the midpoint.
+    The sketch is sized so that the count error stays within ``error_share`` of
+    all rows and below half the gap between the two shares; values are reported
+    when their estimate clears the midpoint.  One aggregate over one scan.
     """
     bound = min(error_share, (report_share - exclude_share) / 2)
-    counters = int(1.0 / bound) + 1
-    hits = heavy_hitters(df, col, counters)
-    cut = (report_share + exclude_share) / 2 - bound / 2
-    return hits.filter(F.col("est") >= F.col("total") * F.lit(cut)).select(
-        F.col("value").alias(col), F.col("est").cast("long").alias("est_rows")
+    cut = (report_share + exclude_share) / 2
+    tracked = 1 << max(10, int(8 / bound).bit_length())
+    value = F.col(col).cast("string")
+    hits = df.where(value.isNotNull()).select(value.alias("value")).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(value, {int(1 / cut) + 1}, {tracked})").alias("top")
+    )
+    return hits.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * cut).select(
+        F.col("t.item").alias(col), F.col("t.count").cast("long").alias("est_rows")
     )

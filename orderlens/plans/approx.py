@@ -1,7 +1,7 @@
 """Approximate answers for inputs too large for exact distinct counts or quantiles.
 
 All run as ordinary grouped aggregations whose buffers are fixed-size
-sketches (HyperLogLog++, Greenwald-Khanna, Misra-Gries), merged across
+sketches (HyperLogLog++, Greenwald-Khanna, frequent items), merged across
 tasks, so memory per task does not grow with the data.
 """
 

@@ -137,7 +137,7 @@ def seller_revenue(stream: DataFrame) -> DataFrame:
 
 
 def late_delivery_alerts(stream: DataFrame) -> DataFrame:
-    """One alert per order delivered after its estimate; repeats of an order are dropped."""
+    """Orders delivered after their estimate; a repeat is dropped, another delivery time is a correction."""
     kept = stream.filter(C.keep_status(F.col("order_status")))
     delivered = C.parse_timestamp("order_delivered_customer_date")
     estimated = C.parse_timestamp("order_estimated_delivery_date")
@@ -147,7 +147,7 @@ def late_delivery_alerts(stream: DataFrame) -> DataFrame:
         estimated.alias("estimated_at"),
         (-C.elapsed_days(estimated, delivered)).alias("days_late"),
     ).filter(C.is_late(F.col("delivered_at"), F.col("estimated_at")) == 1)
-    return late.dropDuplicates(["order_id"])
+    return late.dropDuplicates(["order_id", "delivered_at"])
 
 
 # --------------------------------------------------------------------------
@@ -204,12 +204,11 @@ def stream_seller_revenue(spark: SparkSession, folder: str, out_dir: str, file_g
 
 def stream_late_delivery_alerts(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the late-delivery alert stream over ``folder`` and return all alerts raised."""
+    """Run the late-delivery alert stream over ``folder`` and return one alert per order, with its latest delivery."""
     src = read_stream(spark, folder, ORDER_HEADERS, file_glob, max_files_per_trigger)
     table = _run(spark, src, late_delivery_alerts, out_dir, "append")
-    alerts = spark.read.parquet(table)
-    first = F.min_by(F.struct("delivered_at", "estimated_at", "days_late"), F.col("batch_id"))
-    return alerts.groupBy("order_id").agg(first.alias("a")).select(
+    latest = F.max(F.struct("delivered_at", "estimated_at", "days_late"))
+    return spark.read.parquet(table).groupBy("order_id").agg(latest.alias("a")).select(
         "order_id", "a.delivered_at", "a.estimated_at", F.col("a.days_late").cast("long").alias("days_late")
     )
 

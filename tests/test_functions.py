@@ -74,3 +74,13 @@ def test_round_half_even_on_written_decimal(spark):
     got = [r["r"] for r in df.select(C.round_half_even(F.col("x"), 2).alias("r")).collect()]
     assert got == [2.68, 0.12, 0.14, None]
     assert Decimal("2.675").quantize(Decimal("0.01"), ROUND_HALF_EVEN) == Decimal("2.68")
+
+
+def test_timestamp_with_a_final_line_break_is_bad(spark):
+    df = spark.createDataFrame([("2017-01-01 10:00:00\n",), ("2017-01-01 10:00:00",)], "t string")
+    assert [r[0] for r in df.select(C.is_bad_timestamp("t")).collect()] == [True, False]
+
+
+def test_place_names_lose_all_white_space_at_the_ends_and_all_accents(spark):
+    df = spark.createDataFrame([("\t\u00a0S\u00c3O  Paulo\n",), ("\u212bby",)], "t string")
+    assert [r[0] for r in df.select(C.normalize_place("t")).collect()] == ["sao  paulo", "aby"]

@@ -11,6 +11,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlens import jobs
+from orderlens.plans.models import buyer_rfm
+from orderlens.sources import load_sources
+from tests.conftest import SOURCE_TABLES
 from orderlens.plans import build as W
 from orderlens.plans.fact import order_fact
 from orderlens.plans.models import holdout_flag
@@ -142,3 +145,18 @@ def test_approx_top_sellers_bounds(spark, sf001):
             assert seller not in got
     for seller, est in got.items():
         assert abs(est - counts[seller]) <= 0.001 * n
+
+
+def test_table_shapes_without_one_table(spark, sf001, scratch):
+    for name in SOURCE_TABLES:
+        if name != "order_reviews":
+            os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    got = {r["table_name"] for r in jobs.table_shape_audit(spark, scratch).collect()}
+    assert got == set(SOURCE_TABLES) - {"order_reviews"}
+
+
+def test_buyer_revenue_counts_a_repeated_order_once(spark, sf001):
+    src = load_sources(spark, sf001)
+    once = {r["customer_unique_id"]: r["monetary"] for r in buyer_rfm(src).collect()}
+    src._cache["order_headers"] = src.order_headers.unionByName(src.order_headers)
+    assert {r["customer_unique_id"]: r["monetary"] for r in buyer_rfm(src).collect()} == once

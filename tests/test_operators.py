@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quantiles import approx_percentiles, exact_percentiles
 from orderlens.operators.relational import complete_domain, top_k
-from orderlens.operators.sketches import frequent_values, heavy_hitters
+from orderlens.operators.sketches import frequent_values
 
 
 def _values():
@@ -30,7 +30,7 @@ def test_exact_percentiles_match_numpy(spark, partitions):
     rows = _values()
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     qs = [0.0, 0.5, 0.9, 0.99, 1.0]
-    got = {r["g"]: r for r in exact_percentiles(df, "v", qs, ["g"], partitions=partitions).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, "v", qs, ["g"], slices=partitions).collect()}
     for g in {"hot", "a", "b", "c", "e"}:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for q in qs:
@@ -59,7 +59,7 @@ def test_approx_percentiles_rank_error(spark):
         assert abs(share - q) <= 0.01
 
 
-def test_heavy_hitters_bounds(spark):
+def test_frequent_values_bounds(spark):
     rng = random.Random(11)
     rows = [("big",)] * 3000 + [("mid",)] * 200 + [("edge",)] * 40 + [(None,)] * 50
     rows += [(f"s{rng.randint(0, 3000)}",) for _ in range(6000)]
@@ -70,10 +70,6 @@ def test_heavy_hitters_bounds(spark):
         if v is not None:
             exact[v] = exact.get(v, 0) + 1
     n = sum(exact.values())
-    hh = heavy_hitters(df, "seller_id", counters=50).collect()
-    assert all(r["total"] == n for r in hh)
-    for r in hh:
-        assert 0 <= exact[r["value"]] - r["est"] <= n / 51
     got = {r["seller_id"]: r["est_rows"] for r in frequent_values(df, "seller_id").collect()}
     for v, c in exact.items():
         if c >= 0.01 * n:
@@ -140,3 +136,14 @@ def test_pivot_summary_listed_values_only(spark):
         for r in pivot_summary(df, ["k"], "y", [2016, 2017], F.coalesce(F.sum("v"), F.lit(0.0)), "Y_{value}").collect()
     }
     assert out == {"a": (1.0, 2.0), "b": (0.0, None)}
+
+
+def test_percentiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(10**9)).cast("double").alias("v"))
+    expected = df.agg(F.percentile("v", F.lit(0.5))).first()[0]
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert exact_percentiles(df, "v", [0.5]).first()["q0_5"] == expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -147,3 +147,19 @@ def test_review_and_seller_counters_restart(spark, odd_dir, scratch):
                 if col.endswith("Count") or col in ("Item_Rows",):
                     exp[col] = exp[col].astype("int64")
             assert_same_rows(got, exp[list(got.columns)])
+
+
+def test_late_alert_keeps_the_latest_delivery(spark, scratch):
+    """Made-up order: two late deliveries of it arrive in either order."""
+    for n, days in enumerate((("12", "20"), ("20", "12"))):
+        watched = os.path.join(scratch, f"late-{n}")
+        for day in days:
+            row = {f.name: None for f in ORDER_HEADERS} | {
+                "order_id": "o1", "customer_id": "c1", "order_status": "delivered",
+                "order_purchase_timestamp": "2018-01-01 10:00:00",
+                "order_delivered_customer_date": f"2018-01-{day} 10:00:00",
+                "order_estimated_delivery_date": "2018-01-10 00:00:00",
+            }
+            spark.createDataFrame([row], ORDER_HEADERS).coalesce(1).write.mode("append").parquet(watched)
+            got = St.stream_late_delivery_alerts(spark, watched, os.path.join(scratch, f"late-out-{n}")).collect()
+        assert [(r["order_id"], r["delivered_at"].day, r["days_late"]) for r in got] == [("o1", 20, 11)]
