@@ -119,7 +119,7 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 _, gram, count, _ = ranked_grams(["\n".join(texts)], table, None)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram, pa.int64()), pa.array(count, pa.int64())], ["lang", "gram", "n"])
 
-    counts = rows.join(picked, "id").select("text", "lang").mapInArrow(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = rows.join(F.broadcast(picked), "id").select("text", "lang").mapInArrow(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     top = counts.withColumn("rank", rank).where(F.col("rank") < PROFILE).select("lang", "gram", "rank").toArrow()
     langs, gram = top["lang"].to_pylist(), top["gram"].to_numpy()
