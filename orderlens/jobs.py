@@ -24,7 +24,7 @@ from orderlens.plans import insights as I
 from orderlens.plans import models as M
 from orderlens.plans import quarantine as Qr
 from orderlens.operators import quality as Q
-from orderlens.session import job_dir
+from orderlens.session import job_dir, state_dir
 from orderlens.streaming import counters as St
 from orderlens.sources.readers import MissingSourceError, load_sources
 from orderlens.sources.sinks import write_report, write_table, read_table
@@ -421,28 +421,33 @@ def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _export(data_dir: str, table: str) -> str:
+    """Path of a streamed table, be it one file or a folder of files; the braces make Spark take either."""
+    return f"{data_dir}/{{{table}.parquet}}"
+
+
 def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order header exports into a running per-day order and delivered count."""
-    out = job_dir(spark, data_dir, "streaming_daily_orders")
-    return St.stream_daily_orders(spark, data_dir, out, "order_headers.parquet")
+    out = state_dir(spark, data_dir, "streaming_daily_orders", ["order_headers.parquet"])
+    return St.stream_daily_orders(spark, _export(data_dir, "order_headers"), out)
 
 
 def streaming_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order header exports into one alert per late-delivered order."""
-    out = job_dir(spark, data_dir, "streaming_late_delivery_alerts")
-    return St.stream_late_delivery_alerts(spark, data_dir, out, "order_headers.parquet")
+    out = state_dir(spark, data_dir, "streaming_late_delivery_alerts", ["order_headers.parquet"])
+    return St.stream_late_delivery_alerts(spark, _export(data_dir, "order_headers"), out)
 
 
 def streaming_review_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream review exports into daily review volume, mean score and negatives."""
-    out = job_dir(spark, data_dir, "streaming_review_daily")
-    return St.stream_review_daily(spark, data_dir, out, "order_reviews.parquet")
+    out = state_dir(spark, data_dir, "streaming_review_daily", ["order_reviews.parquet"])
+    return St.stream_review_daily(spark, _export(data_dir, "order_reviews"), out)
 
 
 def streaming_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream item exports into revenue per seller and shipping-limit day."""
-    out = job_dir(spark, data_dir, "streaming_seller_revenue")
-    return St.stream_seller_revenue(spark, data_dir, out, "order_items.parquet")
+    out = state_dir(spark, data_dir, "streaming_seller_revenue", ["order_items.parquet"])
+    return St.stream_seller_revenue(spark, _export(data_dir, "order_items"), out)
 
 
 # --------------------------------------------------------------------------

@@ -360,27 +360,35 @@ def fact_stage_counts(src: Sources) -> DataFrame:
     def multiplicity(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
-    mult = (
-        timeline.join(by_order.select("order_id", "product_id", "seller_id"), "order_id", "left")
-        .join(multiplicity(src.customers, "customer_id", "mc"), "customer_id", "left")
+    # rows are summed per product and seller before those joins, so one that is in
+    # very many orders, or missing from them, is one row there
+    customers = multiplicity(src.customers, "customer_id", "mc")
+    by_product = (
+        left_join_spread_nulls(timeline, customers, "customer_id", spread_by="order_id")
+        .join(by_order.select("order_id", "product_id", "seller_id"), "order_id", "left")
+        .groupBy("product_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("mc", F.lit(1))).alias("c"))
         .join(multiplicity(product_dimension(src.products, src.category_translation), "product_id", "mp"), "product_id", "left")
+    )
+    by_seller = (
+        by_product.groupBy("seller_id")
+        .agg(F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum(F.col("c") * F.coalesce("mp", F.lit(1))).alias("cp"))
         .join(multiplicity(src.sellers, "seller_id", "ms"), "seller_id", "left")
-        .select(
-            F.coalesce(F.col("mc"), F.lit(1)).alias("mc"),
-            F.coalesce(F.col("mp"), F.lit(1)).alias("mp"),
-            F.coalesce(F.col("ms"), F.lit(1)).alias("ms"),
-        )
-        .withColumn("mcp", F.col("mc") * F.col("mp"))
-        .withColumn("mcps", F.col("mcp") * F.col("ms"))
+        .withColumn("cps", F.col("cp") * F.coalesce("ms", F.lit(1)))
     )
-    joins = mult.agg(
-        F.count(F.lit(1)).alias("10_after_items_join"),
-        F.coalesce(F.sum("mc"), F.lit(0)).alias("11_after_customers_join"),
-        F.coalesce(F.sum("mc"), F.lit(0)).alias("12_after_reviews_join"),
-        F.coalesce(F.sum("mcp"), F.lit(0)).alias("13_after_products_join"),
-        F.coalesce(F.sum("mcps"), F.lit(0)).alias("14_after_sellers_join"),
-        F.coalesce(F.sum("mcps"), F.lit(0)).alias("15_after_payments_join"),
-        F.coalesce(F.sum("mcps"), F.lit(0)).alias("16_tbl_analytics_final"),
+    joins = by_seller.agg(
+        *[
+            F.coalesce(F.sum(column), F.lit(0)).alias(stage)
+            for stage, column in [
+                ("10_after_items_join", "n"),
+                ("11_after_customers_join", "c"),
+                ("12_after_reviews_join", "c"),
+                ("13_after_products_join", "cp"),
+                ("14_after_sellers_join", "cps"),
+                ("15_after_payments_join", "cps"),
+                ("16_tbl_analytics_final", "cps"),
+            ]
+        ]
     )
     stages = [
         ("01_orders_raw", src.order_headers),

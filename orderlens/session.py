@@ -15,8 +15,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,6 +63,33 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "orderlens", tag, *parts])
 
 
+def state_dir(spark: SparkSession, data_dir: str, job: str, tables: Sequence[str], grows: bool = True) -> str:
+    """The folder of a job's running state, which holds for the files it was made from.
+
+    A rerun gets the same folder while every file of ``tables`` that an earlier
+    run saw is still there unchanged; new files may join them if ``grows``.  When a
+    file was replaced or removed, the state describes data that is gone, and the
+    job gets a new folder and starts over.
+    """
+    base = job_dir(spark, data_dir, job)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{data_dir}/{t}" for t in tables])
+    files = files.select("path", "length", "modificationTime")
+    schema = "path string, length long, modificationTime timestamp, state string, since timestamp"
+    log = f"{base}/inputs"
+    spark.createDataFrame([], schema).write.mode("append").parquet(log)
+    seen = spark.read.schema(schema).parquet(log)
+    last = seen.agg(F.max(F.struct("since", "state")).alias("last")).first()["last"]
+    if last is not None:
+        known = seen.filter(F.col("state") == last["state"]).select(*files.columns)
+        added = files.join(known, files.columns, "left_anti")
+        if known.join(files, files.columns, "left_anti").isEmpty() and (grows or added.isEmpty()):
+            added.select("*", F.lit(last["state"]).alias("state"), F.lit(last["since"]).alias("since")).write.mode("append").parquet(log)
+            return f"{base}/state-{last['state']}"
+    state = uuid.uuid4().hex
+    files.select("*", F.lit(state).alias("state"), F.current_timestamp().alias("since")).write.mode("append").parquet(log)
+    return f"{base}/state-{state}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder.
 
