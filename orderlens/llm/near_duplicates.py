@@ -9,7 +9,10 @@ Documents that agree in one of several sketches are candidates.
 Within such a bucket every document is compared with the most central one,
 the document that shares most sketches with others, and all are compared in small
 buckets.  So a group of copies costs comparisons in proportion to its size.
-Comparison aligns the two shingle sequences within the band that a similar pair
+Texts that only share a template or a long passage fill large buckets as well, and
+need not resemble the central one.  Where the first comparisons leave a large
+bucket in several classes, an exact join on rare shingles finds the
+pairs between them that can still be similar.  Comparison aligns the two shingle sequences within the band that a similar pair
 cannot leave.
 """
 
@@ -31,7 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
-#: In buckets of up to so many texts, all pairs are compared.
+#: In buckets of up to so many texts, all pairs are compared at once.
 SMALL_BUCKET = 6
 
 
@@ -146,8 +149,19 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(good), batch.column(1).filter(good)], ["a", "b"])
 
 
-def _candidates(sketched: DataFrame, work: WorkTables) -> DataFrame:
-    """Pairs of texts to compare, from the buckets of equal sketches."""
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.column(0).to_numpy()
+        for i, j, data, offsets in blocks(*utf8(batch.column(1))):
+            shingles, first = labelled_shingles(Words(data, offsets))
+            sizes = np.diff(first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(rows[i:j], sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(shingles.view(np.int64))], ["row", "size", "shingle"]
+            )
+
+
+def _candidates(sketched: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame]:
+    """Pairs of texts to compare first, from the buckets of equal sketches, and the members of large buckets."""
     member = sketched.select("row", F.explode("sketches").alias("bucket"))
     shared = work.save(member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     member = work.save(member.join(shared.hint("merge"), "bucket"), "members")
@@ -157,7 +171,45 @@ def _candidates(sketched: DataFrame, work: WorkTables) -> DataFrame:
     star = member.join(leaders.hint("merge"), "bucket").where("row != leader").select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b"))
     few = member.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     rest = few.select("rows", F.posexplode("rows").alias("i", "a")).select("a", F.explode(F.expr("slice(rows, i + 2, size(rows))")).alias("b"))
-    return work.save(star.unionByName(rest).distinct(), "candidates")
+    return work.save(star.unionByName(rest).distinct(), "candidates"), member.where(F.col("n") > SMALL_BUCKET).select("bucket", "row")
+
+
+def _unsettled(large: DataFrame, labels: DataFrame, work: WorkTables) -> DataFrame:
+    """``row, class`` of the texts in large buckets that hold more than one class."""
+    member = work.save(
+        large.join(labels.hint("merge"), F.col("row") == F.col("node"), "left").select("bucket", "row", F.coalesce("label", "row").alias("class")), "large-buckets"
+    )
+    mixed = member.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    return work.save(member.join(mixed.hint("merge"), "bucket").select("row", "class").distinct(), "unsettled")
+
+
+def _pairs_between_classes(unsettled: DataFrame, texts: DataFrame, work: WorkTables) -> DataFrame:
+    """All pairs of texts in different classes that may be similar, by their rarest shingles.
+
+    With the shingles of every text in one order, rarest first, let a similar pair's first common
+    one be at ``at`` in each.  What follows must hold all the others they share, which
+    bounds ``at`` for each text alone and again for the pair.
+    """
+    shingles = work.save(texts.join(unsettled.hint("merge"), "row", "left_semi").select("row", "text").mapInArrow(_shingle_rows, "row long, size long, shingle long"), "shingles")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    size = F.col("size")
+    first = size - F.ceil(size * SIMILARITY - 1e-9) + 1
+    # shingles of one text only come first and match nothing
+    ordered = shingles.join(common.hint("merge"), "shingle").groupBy("row", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
+    ordered = ordered.withColumn("alone", size - F.size("s")).withColumn("s", F.slice("s", F.lit(1), F.greatest(F.lit(0), first - F.col("alone")).cast("int")))
+    rare = ordered.select("row", "size", "alone", F.posexplode("s.shingle").alias("i", "shingle")).withColumn("at", F.col("alone") + F.col("i"))
+    rare = work.save(rare.join(unsettled.hint("merge"), "row").select("shingle", "row", "size", "at", "class"), "rare-shingles")
+
+    # texts of a shingle's largest class need no comparison with each other
+    by_class = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    main = by_class.agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1").select("shingle", "main")
+    rare = work.save(rare.join(main.hint("merge"), "shingle"), "shared-shingles")
+    x, y = rare.where("class != main").alias("x"), rare.hint("merge").alias("y")
+    least = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    may = (F.col("x.class") != F.col("y.class")) & (F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= least)
+    may &= F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY - 1e-6
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & may)
+    return work.save(pairs.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct(), "pairs-between-classes")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,7 +231,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         rows.where("sketches is not null").groupBy("print_a", "print_b").agg(F.min(F.struct("row", "id", "key")).alias("r"), F.first("sketches").alias("sketches")).select("r.*", "print_a", "print_b", "sketches"),
         "distinct",
     )
-    pairs = _candidates(distinct, work)
+    pairs, large = _candidates(distinct, work)
     asked = work.save(
         pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(distinct.select("row", "id", "key").hint("merge"), "row"), "asked"
     )
@@ -188,8 +240,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         texts.join(wanted.hint("merge"), (F.col("key") == F.col("of_key")) & same(F.col("id"), F.col("of"))).select("row", "text").dropDuplicates(["row"]), "texts"
     )
     side = lambda c: found.select(F.col("row").alias(c), F.col("text").alias(f"text_{c}")).hint("merge")
-    links = work.save(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "links")
+    similar = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
+    links = work.save(similar(pairs), "links")
     labels = connected_components(links, work)
+    unsettled = _unsettled(large, labels, work)
+    if not unsettled.isEmpty():
+        more = work.save(similar(_pairs_between_classes(unsettled, found, work)), "links-between-classes")
+        if not more.isEmpty():
+            links = links.unionByName(more).distinct()
+            labels = connected_components(links, WorkTables(docs.sparkSession, "near-duplicates"))
     degree = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count("*").alias("n_links"))
 
     labelled = distinct.join(labels, F.col("row") == F.col("node"), "left").join(degree, F.col("row") == F.col("linked"), "left")
