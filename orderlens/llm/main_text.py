@@ -32,10 +32,14 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output picture q s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words of class, id and role names that mark boilerplate.
+#: Class, id and role names that mark boilerplate, alone or joined with each other.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may be joined with these, as in "site-footer"; "entry-header" or "has-sidebar" mark nothing.
+BESIDE_MARKS = frozenset("area bar block box container links list section site wrapper".split())
+#: Elements and marks of places whose articles are comments or teasers, not the page's own.
+SHUT = frozenset("aside nav footer comment comments disqus navigation related sidebar".split())
 #: Frequent function words of English, Spanish, French and German.
 STOP_WORDS = frozenset(
     """a an and are as at be by for from in is it of on or that the this to was were with
@@ -50,17 +54,24 @@ MAX_LINK_SHARE = 0.5
 GOOD, BAD, OPEN = 1, 0, None
 
 
-def _marked(tag: str, attributes: str) -> bool:
-    if "=" not in attributes:
-        return False
-    return any(not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in NAMED.finditer(attributes))
+def _marks(attributes: str) -> set[str]:
+    """Marks of boilerplate among the whole names of an element."""
+    found: set[str] = set()
+    if "=" in attributes:
+        for m in NAMED.finditer(attributes):
+            for name in "".join(m.groups("")).lower().split():
+                words = set(re.findall(r"[^\W\d_]+", name))
+                if words <= MARKS | BESIDE_MARKS:
+                    found |= words & MARKS
+    return found
 
 
 def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
     """(text, share of linked text, place) of each block in page order; place: in an article, in boilerplate or neither."""
     found, parts, linked = [], [], 0
-    stack: list[tuple[str, int | None]] = []  # open block elements and the place inside them
+    stack: list[tuple[str, int | None, bool]] = []  # open block elements, the place inside them and whether it is shut
     place: int | None = None
+    shut = False
     in_link = False
     end = 0
 
@@ -92,7 +103,7 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == tag:
                         del stack[k:]
-                        place = stack[-1][1] if stack else None
+                        place, shut = stack[-1][1:] if stack else (None, False)
                         break
         elif tag in HIDDEN and tag != "head":
             ends = re.compile(rf"</{tag}\s*>", re.I).search(page, end)
@@ -106,12 +117,15 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
         elif tag not in INLINE:
             close()
             if tag not in VOID and tag != "p":
-                if place is not BAD:
-                    if tag in OUTER or (tag == "header" and place is None) or (tag != "body" and _marked(tag, m[3])):
-                        place = BAD
-                    elif tag in INNER:
-                        place = GOOD
-                stack.append((tag, place))
+                marks = _marks(m[3]) if tag not in ("html", "body") else set()
+                if place is GOOD:
+                    marks.discard("header")  # an article's own header holds its headline
+                shut = shut or tag in SHUT or not SHUT.isdisjoint(marks)
+                if tag in INNER and not shut:
+                    place = GOOD
+                elif tag in OUTER or (tag == "header" and place is None) or marks:
+                    place = BAD
+                stack.append((tag, place, shut))
     add(page[end:])
     close()
     return found
