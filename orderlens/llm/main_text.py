@@ -1,11 +1,12 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass decides each block by itself: much linked text or a place in a
-menu, footer, advert and the like makes it boilerplate; enough words with many
-stop words among them makes it content.  Short blocks and blocks of few stop words
-stay open.  The second pass gives open blocks the label of their nearest decided
-neighbours.  The bounds of an ``article`` or ``main`` element count as decided
-neighbours too: content inside, boilerplate outside.
+menu, footer, advert and the like makes it boilerplate; enough words that form
+sentences make it content, by their stop words or, in any language, by the mark at
+their end.  Other blocks stay open.  The second pass gives open blocks the label of
+the nearest decided block, content if two are equally near or there is none.  The bounds of an
+``article`` or ``main`` element count as decided blocks too: content inside,
+boilerplate outside.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ STOP_WORDS = frozenset(
     au aux avec ce dans des du elle est et il le les ne par pas pour qui sur une
     auf das dem den der die ein eine für ist mit nicht sich sie und von zu""".split()
 )
+#: The end of a sentence; Thai and Lao mark none, so their letters suffice.
+SENTENCE = re.compile(r"""[.!?\u2026\u3002\uFF01\uFF1F\uFF0E\u061F\u06D4\u0964\u0965\u1362\u0589\u104B\u17D4\u0F0D]["'\u201D\u2019\u00BB\u300D\u300F)\]]*\Z|[\u0E01-\u0EDF]""")
+#: Letters of scripts without spaces between words; two count as a word.
+UNSPACED = re.compile(r"[\u0E01-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
 MIN_WORDS = 10
 MIN_STOP_SHARE = 0.2
 MAX_LINK_SHARE = 0.5
@@ -138,20 +143,27 @@ def label_blocks(found: list[tuple[str, float, int | None]]) -> list[bool]:
         words = text.lower().split()
         if place is BAD or links > MAX_LINK_SHARE:
             labels.append(BAD)
-        elif len(words) >= MIN_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
+        elif (len(words) >= MIN_WORDS or (not text.isascii() and len(UNSPACED.findall(text)) >= 2 * MIN_WORDS)) and (
+            SENTENCE.search(text) or sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+        ):
             labels.append(GOOD)
         else:
             labels.append(OPEN)
-    before, after = [BAD] * len(found), [BAD] * len(found)
-    for out, order in ((before, range(len(found))), (after, range(len(found) - 1, -1, -1))):
-        last, where = BAD, None
+    # boilerplate elements say nothing about the blocks around them
+    free = [i for i, (_, _, place) in enumerate(found) if place is not BAD]
+    nearest: dict[int, tuple[int, int]] = {}  # distance and label, content as the lesser of equals
+    for order in (free, free[::-1]):
+        last, distance, where = OPEN, 0, None
         for i in order:
-            if found[i][2] != where:  # an element's bound is a neighbour as well
+            distance += 1
+            if found[i][2] != where:  # an article's bound is a neighbour as well
                 where = found[i][2]
-                last = GOOD if where is GOOD else BAD
-            last = last if labels[i] is OPEN else labels[i]
-            out[i] = last
-    return [bool(x if x is not OPEN else b and a) for x, b, a in zip(labels, before, after)]
+                last, distance = (GOOD if where is GOOD else BAD), 1
+            if labels[i] is not OPEN:
+                last, distance = labels[i], 0
+            elif last is not OPEN:
+                nearest[i] = min(nearest.get(i, (distance, -last)), (distance, -last))
+    return [bool(-nearest.get(i, (0, -GOOD))[1] if x is OPEN else x) for i, x in enumerate(labels)]
 
 
 def main_text(page: str | None) -> str:
