@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript svg math iframe object canvas head title select textarea button option".split())
+#: Elements whose content is never text of the page and has no tags: it ends at the first end tag.
+RAW = frozenset("script style title textarea iframe noembed noframes".split())
+#: Other elements whose content is never text of the page.
+HIDDEN = frozenset("template noscript svg math object canvas select datalist button".split())
+ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW | HIDDEN}
 #: Elements that hold boilerplate.
 OUTER = frozenset("nav footer aside form dialog menu".split())
 #: Elements that hold the article.
@@ -74,15 +77,16 @@ def _marks(attributes: str) -> set[str]:
 def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
     """(text, share of linked text, place) of each block in page order; place: in an article, in boilerplate or neither."""
     found, parts, linked = [], [], 0
-    stack: list[tuple[str, int | None, bool]] = []  # open block elements, the place inside them and whether it is shut
+    stack: list[tuple[str, int | None, bool, bool]] = []  # open elements, the place inside them, whether it is shut and whether hidden
     place: int | None = None
-    shut = False
+    shut = hidden = False
+    endless: set[str] = set()  # hidden elements without an end tag further on
     in_link = False
     end = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not hidden:
             parts.append(raw)
             linked += in_link * len(raw)
 
@@ -104,17 +108,30 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
             if tag == "a":
                 in_link = False
             elif tag not in INLINE:
+                k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+                if not hidden or (k is not None and not stack[k][3]):
+                    close()
+                if k is not None:  # ends what is still open inside, too
+                    del stack[k:]
+                    place, shut, hidden = stack[-1][1:] if stack else (None, False, False)
+        elif tag in RAW:
+            if not m[3].endswith("/"):
+                ends = ENDS[tag].search(page, end)
+                end = ends.end() if ends else len(page)
+            if not hidden:
                 close()
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == tag:
-                        del stack[k:]
-                        place, shut = stack[-1][1:] if stack else (None, False)
-                        break
-        elif tag in HIDDEN and tag != "head":
-            ends = re.compile(rf"</{tag}\s*>", re.I).search(page, end)
-            end = ends.end() if ends else len(page)
-            if tag not in ("svg", "math"):
+        elif tag in HIDDEN:
+            if not hidden and tag not in ("svg", "math"):
                 close()
+            if not m[3].endswith("/") and tag not in endless:
+                if ENDS[tag].search(page, end):
+                    hidden = True
+                    stack.append((tag, place, shut, hidden))
+                else:
+                    endless.add(tag)
+        elif hidden:
+            if tag not in INLINE and tag not in VOID and tag != "p" and not m[3].endswith("/"):
+                stack.append((tag, place, shut, hidden))
         elif tag == "a":
             in_link = True
         elif tag == "br":
@@ -130,7 +147,7 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
                     place = GOOD
                 elif tag in OUTER or (tag == "header" and place is None) or marks:
                     place = BAD
-                stack.append((tag, place, shut))
+                stack.append((tag, place, shut, hidden))
     add(page[end:])
     close()
     return found
