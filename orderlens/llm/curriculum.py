@@ -65,7 +65,8 @@ def source_targets(totals: DataFrame, schedule: DataFrame, max_epochs: int = MAX
     rest = F.sum("source_size").over(every) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     weights = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     t = t.withColumn("rate", F.when(weights > 0, rest / weights))
-    rate = F.min(F.when(F.col("fill") > F.col("rate"), F.struct("fill", "rate"))).over(every)["rate"]
+    # of sources with equal fill the first one has the largest rate; the others' count it as capped
+    rate = -F.min(F.when(F.col("fill") > F.col("rate"), F.struct("fill", (-F.col("rate")).alias("less")))).over(every)["less"]
     share = F.coalesce(F.least(F.col("cap"), rate * F.col("weight")), F.when(F.col("weight") > 0, F.col("cap")).otherwise(F.lit(0.0)))
     return t.select("source", "source_size", "tilt", share.alias("target"))
 
