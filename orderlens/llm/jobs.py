@@ -18,6 +18,7 @@ from orderlens.llm.exact_duplicates import equal_text_groups
 from orderlens.llm.language import identify_languages, learn_profiles
 from orderlens.llm.main_text import extract_main_text
 from orderlens.llm.near_duplicates import near_duplicate_classes
+from orderlens.llm.piece_encoding import decoded, encode_texts, load_model
 from orderlens.llm.repeated_text import remove_repeats
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.toxicity import fit_classifier, score_texts
@@ -70,6 +71,19 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(_table(spark, data_dir, "documents"), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Ids of every document in a SentencePiece vocabulary and the text they decode to, as digests to compare encodings by."""
+    model = load_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_texts(_table(spark, data_dir, "documents"), model)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        digest(decoded("ids", model)).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, from profiles that never saw the held-out quarter."""
     docs = _table(spark, data_dir, "documents")
