@@ -20,8 +20,10 @@ from orderlens.llm.main_text import extract_main_text
 from orderlens.llm.near_duplicates import near_duplicate_classes
 from orderlens.llm.piece_encoding import decoded, encode_texts, load_model
 from orderlens.llm.repeated_text import remove_repeats
+from orderlens.llm.token_alignment import align_tokenizers
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.toxicity import fit_classifier, score_texts
+from orderlens.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,6 +86,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece BPE line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, data_dir, "documents"), *(os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of all embeddings, each with unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, from profiles that never saw the held-out quarter."""
     docs = _table(spark, data_dir, "documents")

@@ -14,15 +14,15 @@ pieces are found from left to right:
   the time grows with the length of the word.
 
 No piece of such vocabularies has a space after another character, so texts are
-cut there, and each distinct word is encoded once per task.
+cut there, and each distinct word of a block of texts is encoded once.
 """
 
 from __future__ import annotations
 
 import codecs
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,14 @@ from orderlens.llm.words import blocks, utf8
 SPACE = "▁"
 #: What an unknown id decodes to.
 UNKNOWN = " ⁇ "
-#: Words and pairs of pieces that a task remembers before it starts over, and the longest word it keeps.
-REMEMBERED, KEPT_CHARS = 1_000_000, 100
+#: Bytes of text that are encoded together.
+PART_BYTES = 12 << 20
+#: Keeps words apart; a code point that is no character.
+APART = "\U0010ffff"
+#: Pairs of pieces that a task remembers before it starts over.
+REMEMBERED, SLOTS = 1_000_000, 1 << 20
+#: So few words are faster encoded one by one.
+FEW = 8
 #: Score of what is no piece.
 NEVER = float("-inf")
 
@@ -50,7 +56,6 @@ class PieceModel:
     ids: dict[str, int]
     byte_ids: tuple[int, ...]
     surfaces: tuple[bytes, ...]  # text of each id, a space as a space
-    shorter: dict[str, int]  # length of a piece's longest proper prefix that is a piece too
     cuts: bool  # whether no piece has a space after another character
     alone: bytes  # white space that no longer piece holds
     opening: frozenset[int]  # ids of pieces that begin with a space
@@ -73,7 +78,6 @@ def load_model(path: str) -> PieceModel:
         raise ValueError(f"{path} is not a model that keeps texts as they are and falls back to bytes")
     ids = {p: i for i, p in enumerate(pieces) if not reserved[i]}
     scores = {p: model.get_score(i) for p, i in ids.items() if len(p) > 1}
-    shorter = {p: next((k for k in range(len(p) - 1, 1, -1) if p[:k] in scores), 1) for p in scores}
     surfaces = [p.replace(SPACE, " ").encode() for p in pieces]
     for i in range(size):
         if reserved[i]:
@@ -84,37 +88,74 @@ def load_model(path: str) -> PieceModel:
     joined = "".join(scores)
     alone = "".join(c for c in "\n\t" if c not in joined).encode()
     cuts = not any(SPACE in p.lstrip(SPACE) for p in scores)
-    return PieceModel(scores, ids, byte_ids, tuple(surfaces), shorter, cuts, alone, opening, model.eos_id())
+    return PieceModel(scores, ids, byte_ids, tuple(surfaces), cuts, alone, opening, model.eos_id())
 
 
-class Remembered(dict):
-    """Values by key, made when first asked for; starts over when full, and keeps no very long word."""
+class Neighbours(dict):
+    """Whether two pieces stay apart, by a key of both; worked out when first asked for."""
 
-    def __init__(self, make: Callable):
-        self.make = make
+    def __init__(self, check: Callable[[int], bool]):
+        self.check = check
+        self.recent, self.answer = np.full(SLOTS, -1), np.zeros(SLOTS, bool)
 
-    def __missing__(self, key):
-        value = self.make(key)
-        if len(key) <= KEPT_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.check(key)
         return value
 
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The answers for many keys; most are found in a table of recent ones."""
+        slot = (keys * 0x9E3779B97F4A7C1 >> 20) % SLOTS
+        new = np.flatnonzero(self.recent[slot] != keys)
+        out = self.answer[slot]
+        if len(new):
+            out[new] = np.fromiter(map(self.__getitem__, keys[new].tolist()), bool, len(new))
+            # of keys that share a slot one stays, with its own answer
+            self.recent[slot[new]] = keys[new]
+            kept = new[self.recent[slot[new]] == keys[new]]
+            self.answer[slot[kept]] = out[kept]
+        return out
+
 
 class PieceEncoder:
-    """Encodes texts with a model; remembers words and neighbours it has seen."""
+    """Encodes texts with a model.
+
+    Inside, a piece is its id, a character without a piece is its code point after all
+    ids, and ``nothing`` stands before a word's first piece.
+    """
 
     def __init__(self, model: PieceModel):
         import ahocorasick
 
-        self.model = model
+        self.model, self.n = model, len(model.surfaces)
+        self.nothing = self.n + 0x110000
+        self.texts = dict(zip(model.ids.values(), model.ids))
+        self.length, self.shorter = np.ones(self.n + 1, np.int64), np.full(self.n + 1, -1)
         self.longest = ahocorasick.Automaton()
         for piece in model.scores:
-            self.longest.add_word(piece[::-1], len(piece))
+            i, size = model.ids[piece], len(piece)
+            self.longest.add_word(piece[::-1], size << 32 | i)
+            self.length[i] = size
+            prefix = next((piece[:k] for k in range(size - 1, 1, -1) if piece[:k] in model.scores), piece[0])
+            self.shorter[i] = self.code(prefix)
         self.longest.make_automaton()
-        self.fits = Remembered(lambda pair: self.merged("".join(pair)) == [p for p in pair if p])
-        self.known = Remembered(self.word_ids)
+        self.single = np.arange(self.n, self.nothing, dtype=np.int32)
+        for piece, i in model.ids.items():
+            if len(piece) == 1:
+                self.single[ord(piece)] = i
+        self.fits = Neighbours(self.stay_apart)
+
+    def code(self, piece: str) -> int:
+        return self.model.ids.get(piece, self.n + ord(piece[0]))
+
+    def text(self, code: int) -> str:
+        return self.texts[code] if code < self.n else chr(code - self.n) if code < self.nothing else ""
+
+    def stay_apart(self, key: int) -> bool:
+        """Whether merging the characters of two neighbours ends with just these two."""
+        both = [t for t in map(self.text, divmod(key, self.nothing + 1)) if t]
+        return self.merged("".join(both)) == both
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: best score first, leftmost of equals."""
@@ -130,47 +171,92 @@ class PieceEncoder:
                 found[i] = score(parts[i] + parts[i + 1], NEVER)
         return parts
 
-    def pieces(self, word: str) -> list[str]:
-        """The pieces of a word of any length, in time proportional to it."""
-        n, fits, shorter = len(word), self.fits, self.model.shorter
-        longest = [1] * n
-        for end, size in self.longest.iter(word[::-1]):
-            if size > longest[end]:
-                longest[end] = size
-        longest.reverse()
-        failed, failures = bytearray(n // 8 + 1), False
-        out: list[str] = []
-        left, at, size = "", 0, longest[0]
-        while at < n:
-            while size:
-                end = at + size
-                piece = word[at:end]
-                if fits[left, piece] and not (failures and failed[end >> 3] >> (end & 7) & 1):
+    def longest_pieces(self, text: str) -> np.ndarray:
+        """The longest piece that begins at each character, from one pass over the text from its end."""
+        found = np.fromiter(chain.from_iterable(self.longest.iter(text[::-1])), np.int64).reshape(-1, 2)
+        best = np.zeros(len(text), np.int64)
+        np.maximum.at(best, len(text) - 1 - found[:, 0], found[:, 1])
+        return np.where(best > 0, best & 0xFFFFFFFF, self.single[np.frombuffer(text.encode("utf-32-le"), np.uint32)])
+
+    def word_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all words as one array, and how many each word has.
+
+        All words take their steps together, until only a few long ones are left.
+        """
+        text = APART.join(["", *words, ""])
+        best = self.longest_pieces(text)
+        wall = np.flatnonzero(best == self.n + ord(APART))
+        first, stop = wall[:-1] + 1, wall[1:]
+        last = np.full(len(text) + 1, -1)  # the piece that ends before each character, on the way that is being tried
+        last[first] = self.nothing
+        failed = np.zeros(len(text) + 1, bool)
+        word = np.flatnonzero(first < stop)
+        at, size_of, shorter, n = first[word], self.length, self.shorter, self.n
+        piece = best[at]
+        while len(word) > FEW:
+            left = last[at]
+            end = at + size_of[np.minimum(piece, n)]
+            good = (piece >= 0) & ~failed[end]
+            good[good] = self.fits.of((left * (self.nothing + 1) + piece)[good])
+            back = ~good & (piece >= 0)
+            piece[back] = shorter[np.minimum(piece[back], n)]
+            back = ~good & (piece < 0)
+            if back.any():  # no piece fits here: take the last one back
+                failed[at[back]], last[at[back]] = True, -1
+                gone = np.minimum(left[back], n)
+                at[back] -= size_of[gone]
+                piece[back] = shorter[gone]
+            last[end[good]] = piece[good]
+            at[good] = end[good]
+            piece[good] = best[at[good]]
+            going = at < stop[word]
+            word, at, piece = word[going], at[going], piece[going]
+        for w in word.tolist():
+            i, j = first[w], stop[w]
+            last[i + 1 : j + 1] = self.one_word(best[i:j].tolist())
+        last[first] = -1
+        there = last >= 0
+        counts = np.append(0, np.cumsum(there))
+        return last[there], counts[stop + 1] - counts[first]
+
+    def one_word(self, best: list[int]) -> list[int]:
+        """For each character of a word the piece that ends with it, or -1; takes time in proportion to the length."""
+        n, size_of, shorter, fits, base = self.n, self.length.tolist(), self.shorter.tolist(), self.fits, self.nothing + 1
+        stop = len(best)
+        last, failed = [-1] * stop + [self.nothing], bytearray(stop // 8 + 1)  # index -1 is the word's start
+        at, piece = 0, best[0]
+        while at < stop:
+            left = last[at - 1]
+            while piece >= 0:
+                end = at + size_of[min(piece, n)]
+                if not failed[end >> 3] >> (end & 7) & 1 and fits[left * base + piece]:
                     break
-                size = shorter[piece] if size > 1 else 0
-            if size:
-                out.append(piece)
-                left, at = piece, end
-                size = longest[at] if at < n else 0
+                piece = shorter[min(piece, n)]
+            if piece >= 0:
+                last[end - 1] = piece
+                at = end
+                piece = best[at] if at < stop else -1
             else:
-                failures = True
                 failed[at >> 3] |= 1 << (at & 7)
-                out.pop()
-                at -= len(left)
-                size = shorter[left] if len(left) > 1 else 0
-                left = out[-1] if out else ""
-        return out
-
-    def word_ids(self, word: str) -> bytes:
-        """The ids of a word as 32-bit integers; characters outside the vocabulary give their bytes."""
-        known, ids = self.model.ids.get, array("i")
-        for piece in self.pieces(word):
-            i = known(piece)
-            if i is not None:
-                ids.append(i)
-            else:
-                ids.extend(self.model.byte_ids[b] for b in piece.encode())
-        return ids.tobytes()
+                last[at - 1] = -1
+                at -= size_of[min(left, n)]
+                piece = shorter[min(left, n)]
+        return last[:stop]
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words as one array, and how many each has; a character without a piece gives its bytes."""
+        ids, count = self.word_pieces(words)
+        unknown = ids >= self.n
+        if unknown.any():
+            chars = [chr(c - self.n).encode() for c in ids[unknown].tolist()]
+            size = np.ones(len(ids), np.int64)
+            size[unknown] = [len(c) for c in chars]
+            total = np.append(0, np.cumsum(size))
+            bounds = np.append(0, np.cumsum(count))
+            ids, unknown = np.repeat(ids, size), np.repeat(unknown, size)
+            ids[unknown] = np.array(self.model.byte_ids)[np.frombuffer(b"".join(chars), np.uint8)]
+            count = np.diff(total[bounds])
+        return ids.astype(np.int32), count
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts' bytes as words that no piece reaches across, each with the spaces before it; and each text's first word."""
@@ -191,10 +277,8 @@ class PieceEncoder:
         none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         data, offsets = utf8(pc.if_else(pc.equal(filled, none), none, pc.binary_join_element_wise(none, filled, space)))
         words, first = self.cut(data, offsets)
-        found = [self.known[w.replace(" ", SPACE)] for w in words.dictionary.to_pylist()]
-        size = np.array([len(f) // 4 for f in found], np.int64)
-        which = words.indices.to_numpy()
-        ids, bounds = gathered(np.frombuffer(b"".join(found), np.int32), size, which)
+        found, size = self.word_ids(pc.replace_substring(words.dictionary, " ", SPACE).to_pylist())
+        ids, bounds = gathered(found, size, words.indices.to_numpy())
         bounds = bounds[first]
         if end:
             return np.insert(ids, bounds[1:], self.model.end_id), bounds + np.arange(len(bounds))
@@ -209,8 +293,8 @@ def gathered(values: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[n
 
 
 def in_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about 4 MB of text each, unless one text is longer."""
-    for i, j, _, _ in blocks(*utf8(batch.column(column))):
+    """Slices of a batch with about 12 MB of text each, unless one text is longer."""
+    for i, j, _, _ in blocks(*utf8(batch.column(column)), PART_BYTES):
         yield batch.slice(i, j - i)
 
 

@@ -47,9 +47,11 @@ def test_ids_equal_those_of_the_library(model, library, texts):
 
 def test_pieces_are_those_that_merging_gives(model):
     rng, encoder = random.Random(4), PieceEncoder(model)
-    for _ in range(2000):
-        word = "".join(rng.choice("abdeinorst") for _ in range(rng.randrange(1, 25)))
-        assert encoder.pieces(word) == encoder.merged(word)
+    words = ["".join(rng.choice("abdeinorst") for _ in range(rng.randrange(1, 25))) for _ in range(2000)]
+    for some in (words, words[:3]):  # many words go in step, a few one by one
+        pieces, counts = encoder.word_pieces(some)
+        assert [encoder.text(p) for p in pieces.tolist()] == [p for w in some for p in encoder.merged(w)]
+        assert counts.tolist() == [len(encoder.merged(w)) for w in some]
 
 
 @pytest.mark.parametrize("unit", ["a", "abcdefgh", " ", "梦🙂", "ththe"])
