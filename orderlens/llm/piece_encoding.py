@@ -37,7 +37,7 @@ SPACE = "▁"
 #: What an unknown id decodes to.
 UNKNOWN = " ⁇ "
 #: Bytes of text that are encoded together.
-PART_BYTES = 12 << 20
+PART_BYTES = 8 << 20
 #: Keeps words apart; a code point that is no character.
 APART = "\U0010ffff"
 #: Pairs of pieces that a task remembers before it starts over.
@@ -292,9 +292,9 @@ def gathered(values: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[n
     return values[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size)], bounds
 
 
-def in_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about 12 MB of text each, unless one text is longer."""
-    for i, j, _, _ in blocks(*utf8(batch.column(column)), PART_BYTES):
+def in_parts(batch: pa.RecordBatch, column: int, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``limit`` bytes of text each, unless one text is longer."""
+    for i, j, _, _ in blocks(*utf8(batch.column(column)), limit):
         yield batch.slice(i, j - i)
 
 

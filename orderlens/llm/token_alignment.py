@@ -16,8 +16,9 @@ and block and not for each link.
 from __future__ import annotations
 
 import hashlib
+import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from orderlens.llm.piece_encoding import SPACE, PieceEncoder, PieceModel, in_par
 from orderlens.llm.words import utf8
 from orderlens.llm.work import WorkTables
 
+#: Bytes of text that are aligned together, and words that the first tokenizer takes at once.
+PART_BYTES, TOGETHER = 6 << 20, 4096
 #: Columns of a document that the first pass knows.
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -72,6 +75,7 @@ class Aligner:
     """Aligns blocks of texts; lives in one task."""
 
     def __init__(self, spec: str, model: PieceModel):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given each core a task already
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(spec), PieceEncoder(model)
@@ -102,12 +106,20 @@ class Aligner:
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
         return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(bounds, offsets)
 
+    def ids_a(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The first tokenizer's ids of all words as one array, and how many each has."""
+        ids, size = array("i"), array("i")
+        for k in range(0, len(words), TOGETHER):
+            for encoding in self.a.encode_batch_fast(words[k : k + TOGETHER], add_special_tokens=False):
+                found = encoding.ids
+                ids.extend(found)
+                size.append(len(found))
+        return np.array(ids, np.int64), np.array(size, np.int64)
+
     def align(self, texts: pa.Array) -> dict[str, object]:
         """Counts and the group digest of each text, and the pairs of ids that the block links."""
         words, order, first = self.words(texts)
-        encoded = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        size_a = np.array([len(e) for e in encoded], np.int64)
-        a = np.fromiter(chain.from_iterable(encoded), np.int64, size_a.sum())
+        a, size_a = self.ids_a(words)
         b, size_b = self.b.word_ids([w.replace(" ", SPACE) for w in words])
         # a side that doesn't give back a word's bytes has no tokens there
         length = np.array([len(w.encode()) for w in words], np.int64)
@@ -165,7 +177,7 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str, id_col: str = "d
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = Aligner(spec, model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in in_parts(batch, 1):
+            for part in in_parts(batch, 1, PART_BYTES):
                 found = aligner.align(part.column(1))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 columns = [pa.array([block], pa.int64()), one(part.column(0)), one(pa.array(found["digests"], pa.string()))]
