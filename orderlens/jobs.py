@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from orderlens.operators.relational import union_all
 from orderlens.plans import approx as Ax
 from orderlens.plans import audit as A
+from orderlens.plans import baskets as Bk
 from orderlens.plans import build as W
 from orderlens.plans import business as Bz
 from orderlens.plans import dashboard as D
 from orderlens.plans import dates as Dt
 from orderlens.plans import fact as B
+from orderlens.plans import history as H
 from orderlens.plans import insights as I
 from orderlens.plans import models as M
 from orderlens.plans import quarantine as Qr
@@ -87,6 +89,37 @@ def order_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.write_order_fact(src, job_dir(spark, data_dir, "order_fact"), replace=True).fact
 
 
+def order_fact_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the source tables as headered CSV, build the fact from those files alone and write it."""
+    base = job_dir(spark, data_dir, "order_fact_from_csv")
+    src = load_sources(spark, data_dir)
+    return W.order_fact_through_csv(src, f"{base}/exports", f"{base}/order_fact", replace=True)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their place in cumulative revenue, to steer stock."""
+    src = load_sources(spark, data_dir)
+    return Bk.product_abc_classes(src.order_headers, src.order_items)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that orders share, with their lift, for bundles and recommendations."""
+    src = load_sources(spark, data_dir)
+    return Bk.products_bought_together(src.order_headers, src.order_items)
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed, delivered, open and overdue by day and state, to see where logistics fell behind."""
+    src = load_sources(spark, data_dir)
+    return H.order_backlog_daily(src.order_headers, src.customers)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each address of a buyer applied."""
+    src = load_sources(spark, data_dir)
+    return H.customer_address_history(src.order_headers, src.customers)
+
+
 def order_fact_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at the sixteen stages of the fact build."""
     return B.fact_stage_counts(load_sources(spark, data_dir))

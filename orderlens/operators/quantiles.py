@@ -5,9 +5,8 @@
 column or group in one task:
 
 1. values are reduced to a histogram of distinct values (map-side combined);
-2. each group's range of values is cut into many equal slices, so even one
-   huge group spreads over many tasks, and each slice is ranked by itself; a
-   value's slice depends on nothing but the data;
+2. the distinct values are written down in slices of about equal numbers, so neither
+   a huge group nor an extreme value fills one task, and each slice is ranked by itself;
 3. totals (one row per slice and group) give each slice its starting rank;
 4. the rows holding the wanted ranks are picked out with a ``groupBy``.
 
@@ -23,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranges import range_slices
 from orderlens.operators.relational import attach_scalars
 
 
@@ -36,7 +36,6 @@ def exact_percentiles(
     value_col: str,
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
-    slices: int = 4096,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per group.
 
@@ -52,10 +51,7 @@ def exact_percentiles(
         .groupBy(*g, "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ends = hist.groupBy(*g).agg(F.min("v").alias("__lo"), F.max("v").alias("__hi"))
-    ranged = hist.join(ends, on=g) if g else attach_scalars(hist, ends)
-    place = (F.col("v") - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))
-    ranged = ranged.withColumn("pid", F.when(F.col("__hi") > F.col("__lo"), F.floor(place * slices)).otherwise(F.lit(0))).drop("__lo", "__hi")
+    ranged = range_slices(hist, [*g, "v"], "pid")
     slice_window = Window.partitionBy("pid", *g).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("local_end", F.sum("cnt").over(slice_window))
 

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.relational import select_available
 from orderlens.plans import fact as B
-from orderlens.sources.readers import Sources
+from orderlens.sources.readers import Sources, load_sources
 from orderlens.sources.schemas import FACT_COLUMNS, ORDER_FACT
 from orderlens.sources.sinks import read_table, write_table
 
@@ -30,9 +31,8 @@ class BuildResult:
     path: str
 
 
-# The stored fact is partitioned by purchase year, so reads that slice by
-# year (dashboard slicers, yearly pivots) only open that year's files.
-FACT_PARTITIONS = ["Purchase_Year"]
+# The exports that the fact is built from.
+FACT_SOURCES = ["order_headers", "order_items", "products", "category_translation", "order_reviews", "order_payments", "sellers", "customers"]
 
 
 def write_order_fact(src: Sources, path: str, fmt: str = "parquet", replace: bool = False) -> BuildResult:
@@ -40,8 +40,7 @@ def write_order_fact(src: Sources, path: str, fmt: str = "parquet", replace: boo
 
     ``replace`` allows replacing an earlier copy at ``path``.
 
-    Parquet output is partitioned by ``Purchase_Year``; rows without a
-    purchase year land in Spark's default partition and read back as null.
+    The stored table has the fact's columns in their order.
 
     The stage counts come from key multiplicities (see
     :func:`orderlens.plans.fact.fact_stage_counts`), a pass over the key
@@ -49,14 +48,22 @@ def write_order_fact(src: Sources, path: str, fmt: str = "parquet", replace: boo
     Returns the stored fact read back from ``path`` and the stored counts.
     """
     spark: SparkSession = src.spark
-    parts = FACT_PARTITIONS if fmt == "parquet" else None
-    write_table(B.order_fact(src), path, fmt, partition_by=parts, replace=replace)
+    write_table(B.order_fact(src), path, fmt, replace=replace)
     counts_path = f"{path}_stage_counts"
     write_table(B.fact_stage_counts(src).coalesce(1), counts_path, "parquet", replace=replace)
     stored = read_table(spark, path, ORDER_FACT, fmt).select(*FACT_COLUMNS)
     return BuildResult(stored, spark.read.parquet(counts_path), path)
 
 
+def order_fact_through_csv(src: Sources, exports: str, path: str, replace: bool = False) -> DataFrame:
+    """Write the sources as CSV exports below ``exports``, build the fact from those files and store it at ``path``."""
+    for name in FACT_SOURCES:
+        write_table(src.table(name), f"{exports}/{name}.csv", "csv", replace=replace)
+    built = B.order_fact(load_sources(src.spark, exports, fmt="csv"))
+    write_table(select_available(built, FACT_COLUMNS), path, replace=replace)
+    return src.spark.read.schema(built.schema).parquet(path)
+
+
 def export_fact_csv(fact: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write the fact as a headered CSV folder and return it read back with fact types.
 

@@ -10,17 +10,25 @@ exports would silently produce wrong facts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from orderlens.operators.relational import union_all
 from orderlens.sources.schemas import SOURCE_SCHEMAS
 
-# Text that CSV exports use for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+# Text that CSV exports use for a missing value, compared exactly.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+log = logging.getLogger(__name__)
 
 
 class MissingSourceError(FileNotFoundError):
@@ -40,37 +48,46 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a CSV export by their header line, from one pass over first lines."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    first = lines.filter(F.col("file_block_start") == 0).groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file_path").collect():
+        files.setdefault(row["header"].rstrip("\r"), []).append(unquote(row["file_path"]))
+    return files
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV export and bind the declared columns by name.
 
-    Quoted fields may hold commas, doubled quotes and line breaks
-    (``multiLine``), and a UTF-8 byte-order mark on the header is ignored.
-    Declared columns absent from the file come back as null.
+    ``path`` is a file or a folder.  Files are read in groups of equal headers, so each may
+    order its columns its own way and have others besides.  Quoted fields may hold
+    commas, doubled quotes and line breaks, and a byte-order mark is ignored.  A declared
+    column that a file lacks is null there, with a warning.
     """
     try:
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
+        files = csv_headers(spark, path)
     except AnalysisException as exc:
         raise MissingSourceError(path) from exc
-    present = {c.lstrip("\ufeff"): c for c in raw.columns}
-    cols = []
-    for fld in schema.fields:
-        if fld.name in present:
-            text = F.col(f"`{present[fld.name]}`")
-            text = F.when(~F.trim(text).isin(MISSING_TOKENS), text)
-            if isinstance(fld.dataType, T.StringType):
-                cols.append(text.alias(fld.name))
-            else:
-                cols.append(F.trim(text).try_cast(fld.dataType).alias(fld.name))
-        else:
-            cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
-    return raw.select(*cols)
+    parts = []
+    for group in files.values():
+        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "UTF-8").csv(group)
+        raw = raw.toDF(*(c.removeprefix("\ufeff") for c in raw.columns))
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            log.warning("columns missing in %s and read as null: %s", group[0], missing)
+        parts.append(raw.select(*(F.lit(None).cast(f.dataType).alias(f.name) if f.name in missing else _typed(f) for f in schema.fields)))
+    return union_all(parts) if parts else spark.createDataFrame([], schema)
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as its declared type; missing-value tokens and junk numbers are null."""
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return F.when(~text.isin(MISSING_TOKENS), text).alias(field.name)
+    number = F.trim(text)
+    return F.when(~number.isin(MISSING_TOKENS), number.try_cast(field.dataType)).alias(field.name)
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -126,6 +143,7 @@ class Sources:
     sellers = property(lambda self: self.table("sellers"))
     geolocation = property(lambda self: self.table("geolocation"))
     category_translation = property(lambda self: self.table("category_translation"))
+    delivery_quotes = property(lambda self: self.table("delivery_quotes"))
 
 
 def load_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Sources:

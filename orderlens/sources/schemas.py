@@ -97,6 +97,14 @@ CATEGORY_TRANSLATION = _schema(
 )
 
 # Source tables by the names they are stored under.
+DELIVERY_QUOTES = _schema(
+    ("order_id", S),
+    ("quoted_at", S),
+    ("carrier_name", S),
+    ("service_level", S),
+    ("quoted_days", I),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "order_headers": ORDER_HEADERS,
     "order_items": ORDER_ITEMS,
@@ -107,6 +115,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sellers": SELLERS,
     "geolocation": GEOLOCATION,
     "category_translation": CATEGORY_TRANSLATION,
+    "delivery_quotes": DELIVERY_QUOTES,
 }
 
 # Timestamp text columns per table, written 'yyyy-MM-dd HH:mm:ss'.

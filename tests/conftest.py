@@ -22,6 +22,7 @@ SOURCE_TABLES = [
     "sellers",
     "geolocation",
     "category_translation",
+    "delivery_quotes",
 ]
 
 

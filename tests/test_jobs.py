@@ -51,7 +51,7 @@ def test_approx_numeric_summary_median(spark, sf001):
     got = jobs.approx_numeric_summary(spark, sf001).toPandas().set_index("column_name")
     exact = jobs.numeric_summary(spark, sf001).toPandas().set_index("column_name")
     for col in ("min_value", "max_value", "mean_value"):
-        assert np.allclose(got[col], exact[col])
+        assert np.allclose(got[col], exact[col].loc[got.index])
     fact = order_fact(load_sources(spark, sf001)).toPandas()
     for name, row in got.iterrows():
         vals = fact[name].dropna().to_numpy(dtype=float)
