@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from orderlens import jobs
 from orderlens.plans.fact import order_fact
-from orderlens.sources.readers import load_sources, read_csv
-from orderlens.sources.schemas import ORDER_ITEMS, SOURCE_SCHEMAS
+from orderlens.sources.readers import MissingSourceError, load_sources, read_csv
+from orderlens.sources.schemas import FACT_COLUMNS, ORDER_ITEMS, SOURCE_SCHEMAS
+from tests.compare import assert_same_rows
 
 
 def test_csv_with_bom_reordered_header_tokens_and_newline(spark, scratch):
@@ -26,6 +30,48 @@ def test_csv_with_bom_reordered_header_tokens_and_newline(spark, scratch):
     assert rows[2]["order_item_id"] is None and rows[2]["seller_id"] is None
 
 
+def test_files_of_one_table_may_order_their_columns_differently(spark, scratch):
+    # made-up sellers: other column orders, an extra column, a byte-order mark, a quoted line break
+    folder = os.path.join(scratch, "sellers one.csv")
+    os.makedirs(folder)
+    files = {
+        "a.csv": "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,1000,rio,RJ\n",
+        "b.csv": "\ufeffseller_state,extra,seller_city,seller_id,seller_zip_code_prefix\r\nSP,x,\"são\nseller_id,paulo\",s2,2000\r\n",
+        "c.csv": "seller_id,seller_city\ns3,bahia\n",
+        "d.csv": "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns4,4000,rio,RJ\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    rows = sorted(map(tuple, read_csv(spark, folder, SOURCE_SCHEMAS["sellers"]).collect()))
+    assert rows == [("s1", 1000, "rio", "RJ"), ("s2", 2000, "são\nseller_id,paulo", "SP"), ("s3", None, "bahia", None), ("s4", 4000, "rio", "RJ")]
+
+
+def test_missing_value_tokens_compare_exactly(spark, scratch):
+    # made-up cities, most of which are tokens for a missing value
+    path = os.path.join(scratch, "sellers.csv")
+    cities = ["#N/A", "<NA>", "-1.#IND", "n/a", "null", '""', " NA ", "  ", "Nan", "na"]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n" + "".join(f"s{i},nan,{c},NaN\n" for i, c in enumerate(cities)))
+    rows = read_csv(spark, path, SOURCE_SCHEMAS["sellers"]).orderBy("seller_id").collect()
+    assert [r["seller_city"] for r in rows] == [None] * 6 + [" NA ", "  ", "Nan", "na"]
+    assert {(r["seller_zip_code_prefix"], r["seller_state"]) for r in rows} == {(None, None)}
+
+
+def test_a_missing_export_is_an_error(spark, scratch):
+    with pytest.raises(MissingSourceError):
+        read_csv(spark, os.path.join(scratch, "none.csv"), ORDER_ITEMS)
+
+
+def test_fact_through_exports_equals_the_fact(spark, odd_dir):
+    from_csv = jobs.order_fact_from_csv(spark, odd_dir)
+    assert from_csv.columns == FACT_COLUMNS
+    rows = from_csv.toPandas()
+    assert_same_rows(rows, order_fact(load_sources(spark, odd_dir)).toPandas())
+    assert jobs.order_fact_from_csv(spark, odd_dir).count() == len(rows)  # replaces the earlier copy
+
+
 def test_fact_from_csv_exports_equals_fact_from_parquet(spark, odd_dir, scratch):
     folder = os.path.join(scratch, "csv")
     os.makedirs(folder)
@@ -39,6 +85,4 @@ def test_fact_from_csv_exports_equals_fact_from_parquet(spark, odd_dir, scratch)
         os.link(os.path.join(target, part), os.path.join(folder, f"{name}.csv"))
     from_csv = order_fact(load_sources(spark, folder, fmt="csv")).toPandas()
     from_parquet = order_fact(load_sources(spark, odd_dir)).toPandas()
-    from tests.compare import assert_same_rows
-
     assert_same_rows(from_csv, from_parquet)
