@@ -53,7 +53,8 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     # the whole string: 128 + 64 + 8 bytes
     n = len(data) - MATCH + 1
     whole = mix(part[128][:n] + mix(part[64][128 : 128 + n] + mix(part[8][192 : 192 + n])))
-    low, width, span = mix(part[ANCHOR]), 1, MATCH - ANCHOR + 1
+    short = mix(part[ANCHOR])
+    low, width, span = short, 1, MATCH - ANCHOR + 1
     while width * 2 <= span:
         low, width = np.minimum(low[:-width], low[width:]), width * 2
     low = np.minimum(low[:n], low[span - width : span - width + n])
@@ -65,8 +66,12 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     count = np.diff(np.append(first, len(low)))
     within = np.arange(len(low)) - np.repeat(first, count)
     prints = np.add.reduceat(mix(whole[place] + within.astype(np.uint64)), first)
-    segment = np.repeat(np.arange(len(first)), count)
-    own = mix(whole[place] ^ mix(segment.astype(np.uint64)))
+    # a string that repeats inside a segment has the smallest hash at two places there: one
+    # where a string of the segment begins, and a later one where a string ends
+    begins = np.minimum.reduceat(np.where(short[place] == low, place, len(data)), first)
+    ends = np.maximum.reduceat(np.where(short[place + span - 1] == low, place + span - 1, -1), first)
+    segment = np.repeat(np.arange(len(first)), np.where(begins < ends, count, 0))
+    own = mix(whole[place[np.repeat(begins < ends, count)]] ^ mix(segment.astype(np.uint64)))
     ranked = np.sort(own)
     inner = np.zeros(len(first), bool)
     if len(twice := ranked[1:][ranked[1:] == ranked[:-1]]):
