@@ -3,8 +3,9 @@
 A byte goes when a string of ``MATCH`` bytes over it also starts elsewhere.  Such
 strings are found on Burrows-Wheeler transforms: an interval of the sorted
 suffixes holds all places where one string occurs, and extending every interval of two
-or more places by the byte before them gives the common strings of length
-1, 2, 3 and so on.  The search stops at ``MATCH`` bytes; what is left repeats.
+or more places by the byte before them gives the common strings of one more byte.  Sorting
+itself gives those of ``KNOWN`` bytes, where the search starts.  It stops at ``MATCH`` bytes; what
+is left repeats.
 
 One transform over a corpus does not fit a machine, so the corpus is cut by
 content first.  Each string of ``MATCH`` bytes belongs to the smallest hash among
@@ -31,6 +32,8 @@ ANCHOR = 32
 #: Bytes of segments that are searched in one transform, about.
 SEARCH_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20
+#: Length of the common strings that the search starts from.
+KNOWN = 128
 BETWEEN = 255  # a byte that UTF-8 never has
 
 
@@ -79,8 +82,11 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return text[first], at[first], count, low[first].view(np.int64), prints.view(np.int64), inner
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Places of a text sorted by the ``depth`` bytes that follow (128 to 255), by doubling."""
+def suffix_order(data: np.ndarray, depth: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a text sorted by the ``depth`` bytes that follow, by doubling, and numbers that tell their first ``known`` bytes apart.
+
+    ``known`` is 8 times a power of two, and ``depth`` no less.
+    """
     n = len(data)
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
     key = np.zeros(n, np.uint64)
@@ -88,12 +94,14 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         key = (key << np.uint64(8)) | padded[k : k + n]
     size = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
+        if size <= known:
+            first = rank
         if size >= depth or rank[order[-1]] == n - 1:
-            return order
+            return order, first[order]
         shift = min(size, depth - size)
         further = np.append(rank[shift:] + 1, np.zeros(min(shift, n), np.int64))[:n]
         key = (rank * (n + 2) + further).astype(np.uint64)
@@ -103,15 +111,24 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
 def repeated_places(data: np.ndarray, length: int = MATCH) -> np.ndarray:
     """Places where a string of ``length`` bytes begins that begins elsewhere too and has no ``BETWEEN``."""
     n = len(data)
-    order = suffix_order(data, length)
+    known = min(KNOWN, 8 << (length // 8).bit_length() - 1)
+    order, first = suffix_order(data, length, known)
     before = data[order - 1]  # the Burrows-Wheeler transform
     by_byte = np.argsort(before, kind="stable")
     step = np.empty(n, np.int64)  # where each place goes when its string grows by the byte before
     step[by_byte] = np.arange(n)
     changes = np.append(np.flatnonzero(before[1:] != before[:-1]) + 1, n)
     run_end = np.repeat(changes, np.diff(np.append(0, changes)))
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):
+    # sorting has found the common strings of ``known`` bytes
+    bounds = np.append(np.flatnonzero(np.append(True, first[1:] != first[:-1])), n)
+    breaks = np.append(0, np.cumsum(data == BETWEEN))
+    at = order[bounds[:-1]]
+    whole = (at + known <= n) & (breaks[np.minimum(at + known, n)] == breaks[at])
+    common = np.flatnonzero((np.diff(bounds) > 1) & whole)
+    low, high = bounds[common], bounds[common + 1]
+    for _ in range(length - known):
+        if not len(low):
+            break
         even = run_end[low] >= high
         keep = even & (before[low] != BETWEEN)
         new_low = step[low[keep]]
@@ -129,8 +146,8 @@ def repeated_places(data: np.ndarray, length: int = MATCH) -> np.ndarray:
             new_low = step[place[sort[first[more]]]]
             grown.append((new_low, new_low + count[more]))
         low, high = (np.concatenate(x) for x in zip(*grown))
-        if not len(low):
-            return np.zeros(0, np.int64)
+    if not len(low):
+        return np.zeros(0, np.int64)
     sizes = high - low
     ends = np.cumsum(sizes)
     return np.sort(order[np.arange(ends[-1]) + np.repeat(low - ends + sizes, sizes)])
