@@ -150,15 +150,16 @@ def training_order(docs: DataFrame, schedule: DataFrame | None = None, id_col: s
     """The mixed corpus: a row of ``docs`` for each use of it, range-sorted by ``position``.
 
     ``use`` numbers the uses of a document from 0 and ``use_words`` says how many
-    of its leading words that use takes (all but for a source's last one).
+    of its leading words that use takes (all but for a source's last one).  Columns of ``docs``
+    with one of these names, in any case, stay under that name with ``doc_`` in front.
     """
     mix = mix_sources(docs, schedule, id_col, text_col, source_col).where("taken > 0")
     uses = mix.select(
         F.col(id_col).alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"), "taken", F.posexplode("positions").alias("use", "position")
     ).withColumn("use_words", F.least(F.col("__size"), F.col("taken") - F.col("use") * F.col("__size"))).dropDuplicates(["__id", "__source", "__size", "use"])
     here = docs.withColumn("__words", word_count(F.col(text_col)))
-    clash = [c for c in ("use", "position", "use_words") if c in docs.columns]
-    joined = here.drop(*clash).join(
+    kept = {c: f"doc_{c}" if c.lower() in ("use", "position", "use_words") else c for c in docs.columns}
+    joined = here.withColumnsRenamed(kept).join(
         uses, same(F.col(id_col), F.col("__id")) & same(F.col(source_col), F.col("__source")) & (F.col("__words") == F.col("__size"))
     )
-    return joined.select(*[c for c in docs.columns if c not in clash], "use", "use_words", "position").orderBy("position", id_col)
+    return joined.select(*kept.values(), "use", "use_words", "position").orderBy("position", id_col)

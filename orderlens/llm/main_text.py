@@ -41,7 +41,9 @@ MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that may be joined with these, as in "site-footer"; "entry-header" or "has-sidebar" mark nothing.
-BESIDE_MARKS = frozenset("area bar block box container links list section site wrapper".split())
+BESIDE_MARKS = frozenset(
+    "area bar block bottom box buttons container form links list main posts primary reader secondary section signup site slot top unit user wrapper".split()
+)
 #: Elements and marks of places whose articles are comments or teasers, not the page's own.
 SHUT = frozenset("aside nav footer comment comments disqus navigation related sidebar".split())
 #: Frequent function words of English, Spanish, French and German.
@@ -59,6 +61,9 @@ MIN_WORDS = 10
 MIN_STOP_SHARE = 0.2
 MAX_LINK_SHARE = 0.5
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
+
 GOOD, BAD, OPEN = 1, 0, None
 
 
@@ -95,7 +100,8 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
         if parts:
             raw = "".join(parts)
             if text := " ".join(html.unescape(raw).split()):
-                found.append((text, linked / len(raw), place))
+                heading = place is GOOD and stack and stack[-1][0] in HEADINGS  # an article's headline may link to itself
+                found.append((text, 0.0 if heading else linked / len(raw), place))
             parts.clear()
             linked = 0
 
@@ -133,7 +139,7 @@ def read_blocks(page: str) -> list[tuple[str, float, int | None]]:
             if tag not in INLINE and tag not in VOID and tag != "p" and not m[3].endswith("/"):
                 stack.append((tag, place, shut, hidden))
         elif tag == "a":
-            in_link = True
+            in_link = LINK.search(m[3]) is not None  # without a target it is a place to jump to
         elif tag == "br":
             parts.append(" ")
         elif tag not in INLINE:
