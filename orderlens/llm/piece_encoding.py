@@ -37,7 +37,7 @@ SPACE = "▁"
 #: What an unknown id decodes to.
 UNKNOWN = " ⁇ "
 #: Bytes of text that are encoded together.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Keeps words apart; a code point that is no character.
 APART = "\U0010ffff"
 #: Pairs of pieces that a task remembers before it starts over.
@@ -335,6 +335,7 @@ def decoded(ids: str | Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else decode_ids(i, model) for i in column.to_pylist()], pa.string())
+        # one text's ids at a time become Python numbers
+        return pa.array([decode_ids(i.values.to_numpy().tolist(), model) if i.is_valid else None for i in column], pa.string())
 
     return decode(ids)
