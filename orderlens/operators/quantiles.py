@@ -36,6 +36,7 @@ def exact_percentiles(
     value_col: str,
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
+    slices: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per group.
 
@@ -51,7 +52,7 @@ def exact_percentiles(
         .groupBy(*g, "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ranged = range_slices(hist, [*g, "v"], "pid")
+    ranged = range_slices(hist, [*g, "v"], "pid", slices)
     slice_window = Window.partitionBy("pid", *g).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("local_end", F.sum("cnt").over(slice_window))
 

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from orderlens.session import shared_dir
 
 
-def range_slices(df: DataFrame, order: list[Column | str], name: str = "slice") -> DataFrame:
-    """``df`` stored in slices along ``order``, numbered from the first by the column ``name``."""
+def range_slices(df: DataFrame, order: list[Column | str], name: str = "slice", slices: int | None = None) -> DataFrame:
+    """``df`` stored in slices along ``order``, numbered from the first by the column ``name``.
+
+    Spark chooses how many unless ``slices`` says so.
+    """
     path = f"{shared_dir(df.sparkSession)}/orderlens/slices-{uuid.uuid4().hex}"
-    df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()).write.parquet(path)
+    df.repartitionByRange(*([slices] if slices else []), *order).withColumn(name, F.spark_partition_id()).write.parquet(path)
     return df.sparkSession.read.schema(df.withColumn(name, F.lit(0)).schema).parquet(path)
 
 
