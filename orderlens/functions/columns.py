@@ -248,3 +248,33 @@ def normalize_place(c: Column | str) -> Column:
     text = F.lower(F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", ""))
     text = F.translate(text, src, dst)
     return F.regexp_replace(text, r"\p{M}+", "")
+
+
+# --------------------------------------------------------------------------
+# Words in any script
+# --------------------------------------------------------------------------
+
+
+def _hangul_letters(syllable: Column) -> Column:
+    """The two or three letters that a Korean syllable decomposes into, by Unicode's arithmetic."""
+    leads, vowels, tails = ("".join(map(chr, range(a, a + n))) for a, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+    at = F.ascii(syllable) - 0xAC00
+    letter = lambda letters, place: F.substring(F.lit(letters), place, 1)
+    tail = at % 28
+    return F.concat(
+        letter(leads, F.floor(at / 588).cast("int") + 1),
+        letter(vowels, F.floor(at % 588 / 28).cast("int") + 1),
+        F.when(tail > 0, letter(tails, tail)).otherwise(""),
+    )
+
+
+def letter_runs(c: Column | str) -> Column:
+    """The words of a text: lower case, fully decomposed, marks dropped, split at all but letters.
+
+    'NÃO, nao' gives 'nao' twice.
+    """
+    src, dst = _unaccent_table()
+    text = F.regexp_replace(F.translate(F.lower(_col(c)), src, dst), r"\p{M}+", "")
+    syllable = lambda ch: F.when(ch.between("가", "힣"), _hangul_letters(ch)).otherwise(ch)
+    text = F.when(text.rlike("[가-힣]"), F.array_join(F.transform(F.split(text, ""), syllable), "")).otherwise(text)
+    return F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), F.lit(1))

@@ -18,13 +18,16 @@ from orderlens.plans import audit as A
 from orderlens.plans import baskets as Bk
 from orderlens.plans import build as W
 from orderlens.plans import business as Bz
+from orderlens.plans import complaints as Cp
 from orderlens.plans import dashboard as D
 from orderlens.plans import dates as Dt
 from orderlens.plans import fact as B
 from orderlens.plans import history as H
 from orderlens.plans import insights as I
+from orderlens.plans import items as It
 from orderlens.plans import models as M
 from orderlens.plans import quarantine as Qr
+from orderlens.plans import settlement as Sm
 from orderlens.operators import quality as Q
 from orderlens.session import job_dir, state_dir
 from orderlens.streaming import counters as St
@@ -424,6 +427,28 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bz.city_spelling_variants(src.geolocation, src.customers, src.sellers)
 
 
+def item_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every item line with its own category, seller and order context, and the lines without an order."""
+    return It.write_item_fact(load_sources(spark, data_dir), job_dir(spark, data_dir, "item_fact"))
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders with the party, seller or carrier, that made them late."""
+    src = load_sources(spark, data_dir)
+    return Sm.late_delivery_causes(src.order_headers, src.order_items)
+
+
+def seller_payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments split among its sellers to the cent."""
+    src = load_sources(spark, data_dir)
+    return Sm.seller_payment_ledger(src.order_headers, src.order_items, src.order_payments)
+
+
+def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of reviews with how much they point to a negative one."""
+    return Cp.review_complaint_terms(load_sources(spark, data_dir).order_reviews)
+
+
 # --------------------------------------------------------------------------
 # Approximate answers for very large inputs
 # --------------------------------------------------------------------------
