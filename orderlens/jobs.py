@@ -21,6 +21,7 @@ from orderlens.plans import business as Bz
 from orderlens.plans import complaints as Cp
 from orderlens.plans import dashboard as D
 from orderlens.plans import dates as Dt
+from orderlens.plans import demand as Dm
 from orderlens.plans import fact as B
 from orderlens.plans import history as H
 from orderlens.plans import insights as I
@@ -528,6 +529,12 @@ def delivery_days_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.delivery_days_forecast(load_sources(spark, data_dir))
 
 
+def state_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders per customer state: four weeks of backtest and the next four weeks."""
+    src = load_sources(spark, data_dir)
+    return Dm.state_demand_forecast(src.order_headers, src.customers)
+
+
 def rfm_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers clustered by recency, frequency and monetary value."""
     return M.rfm_segments(load_sources(spark, data_dir))
