@@ -4,8 +4,8 @@ Every text is searched for credentials by their form.  A value of secret-like
 form alone proves little: documentation examples are copied everywhere, while a
 live key belongs to one owner.  So the hashes of all found values are counted
 over distinct owners and repositories in the whole corpus.  Values that stay with few
-owners look live; these also include strings without a telling name
-next to them, which are reported only then.
+owners and in few repositories look live; these also include strings without a
+telling name next to them, which are reported only then.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,8 @@ KINDS = ("assign", "access", "hex", "unnamed")
 MIN_ENTROPY = 3.5
 #: A value held by more owners than this is a copied example.
 MAX_OWNERS = 2
+#: So is one in more repositories than this, even of one owner: a template that is pasted everywhere.
+MAX_REPOS = 10
 
 FOUND = "id {id}, owner string, repo string, hits array<struct<start:int,kind:int,end:int,value:long>>"
 
@@ -50,12 +54,14 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(a, b) for a, _, b, _ in found]
+    taken = sorted((a, b) for a, _, b, _ in found)
+    begins, reached = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for m in UNNAMED.finditer(text):
         value = m[0]
         if not any(map(str.isdigit, value)) or not any(map(str.isalpha, value)) or _entropy(value) < MIN_ENTROPY:
             continue
-        if all(m.end() <= a or b <= m.start() for a, b in taken):
+        before = bisect_left(begins, m.end())  # spans that begin before this one ends
+        if not before or reached[before - 1] <= m.start():
             found.append((m.start(), 3, m.end(), value))
     return [(a, k, b, int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little", signed=True)) for a, k, b, v in sorted(found)]
 
@@ -74,14 +80,15 @@ def find_secrets(
     owner_col: str = "source",
     repo_col: str = "doc_id",
     max_owners: int = MAX_OWNERS,
+    max_repos: int = MAX_REPOS,
 ) -> DataFrame:
     """One row per document with the credentials in it.
 
     Returns the id, ``n_assign, n_access, n_hex`` and ``base_sha256`` of the named
-    forms, ``spans`` (``kind:start:end`` of these and of unnamed keys that few
-    owners hold), and ``n_live`` and ``n_copied``: how many of all spans hold a
-    value of at most, or more than, ``max_owners`` owners.  A value in as many repositories of one
-    owner stays live.  Null texts are empty; a null owner is one owner.
+    forms, ``spans`` (``kind:start:end`` of these and of unnamed keys that look
+    live), ``n_live`` and ``n_copied``: how many of all spans hold a value that looks
+    live, or that more than ``max_owners`` owners or ``max_repos`` repositories hold, and
+    ``most_repos``.  Null texts are empty; a null owner is one owner.
     """
     work = WorkTables(docs.sparkSession, "secrets")
     kind = docs.schema[id_col].dataType.simpleString()
@@ -92,7 +99,7 @@ def find_secrets(
     owners = held.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("n_owners"))
     repos = held.distinct().groupBy("value").agg(F.count("*").alias("n_repos"))
     frequency = work.save(owners.join(repos, "value"), "frequency")
-    live = F.col("n_owners") <= max_owners
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repos") <= max_repos)
     named = F.array(*map(F.lit, KINDS))
     span = lambda h: F.concat_ws(":", F.element_at(named, h["kind"] + 1), h["start"].cast("string"), h["end"].cast("string"))
     judged = (
