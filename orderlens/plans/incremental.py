@@ -2,8 +2,11 @@
 
 Layout under ``root`` (a folder in shared storage):
 
-* ``received/<table>/batch=<id>``: every row received, per table and batch.
-  A batch is written with overwrite, so receiving it again changes nothing.
+* ``received/<table>/batch=<id>/bucket=<n>``: every row received, per table,
+  batch and hash of the table's key.  A batch is written with overwrite, so
+  receiving it again changes nothing.
+* ``orders_of/<key>/batch=<id>/bucket=<n>``: which orders name a customer, product
+  or seller, by a hash of that key.
 * ``fact``: the stored fact, partitioned by ``order_bucket`` (a fixed hash
   of ``order_id``), so a merge rewrites only the buckets it touches.
 * ``staging/batch=<id>``: the new content of the touched buckets.
@@ -13,11 +16,11 @@ Applying a batch:
 
 1. store its rows under ``received``;
 2. find the affected orders: orders with new header, item, review or
-   payment rows, orders of customers with new rows, and orders whose first
-   item's product, category or seller got new rows;
-3. rebuild the fact for those orders from all rows received so far (the
-   child tables are reduced with semi-joins on the affected ids, the
-   dimensions are joined whole);
+   payment rows, and orders that name a customer, product, category or
+   seller with new rows, looked up in ``orders_of``;
+3. rebuild the fact for those orders from the rows received so far in their
+   buckets, and in the buckets of their customers; products, sellers and
+   categories are joined whole;
 4. new bucket content = stored rows of the touched buckets minus the
    affected orders, plus the rebuilt rows; written to ``staging`` first;
 5. copy the staged buckets over the stored ones (dynamic partition
@@ -34,8 +37,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from orderlens.operators.relational import union_all
 from orderlens.plans import fact as B
 from orderlens.sources.readers import FrameSources
 from orderlens.sources.schemas import FACT_COLUMNS, ORDER_FACT, SOURCE_SCHEMAS
@@ -51,6 +56,14 @@ FACT_SOURCES = [
     "category_translation",
 ]
 ORDER_GRAIN = ["order_headers", "order_items", "order_reviews", "order_payments"]
+# The key that each received table is bucketed by, and the table that names the key beside an order.
+BUCKET_KEYS = dict.fromkeys(ORDER_GRAIN, "order_id") | {
+    "customers": "customer_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+    "category_translation": "product_category_name",
+}
+NAMED_BY = {"customer_id": "order_headers", "product_id": "order_items", "seller_id": "order_items"}
 
 
 def order_bucket(order_id, buckets: int):
@@ -69,7 +82,7 @@ class IncrementalFact:
 
     def _exists(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(path).schema
+            self.spark.read.schema("any string").parquet(path)
             return True
         except AnalysisException:
             return False
@@ -81,15 +94,32 @@ class IncrementalFact:
             return set()
         return {r["batch_id"] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
 
-    def received(self, name: str, batch: str | None = None) -> DataFrame:
-        """All rows of a source table received so far (or of one batch)."""
-        schema = SOURCE_SCHEMAS[name]
-        path = f"{self.root}/received/{name}"
-        if batch is not None:
-            path = f"{path}/batch={batch}"
+    def _write_bucketed(self, df: DataFrame, key: str, path: str) -> None:
+        """Write a batch by the bucket of ``key``; large buckets are spread over several tasks."""
+        rows = df.withColumn("bucket", order_bucket(F.col(key), self.buckets)).hint("rebalance", "bucket")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+
+    def _read_bucketed(self, path: str, schema: StructType, buckets: list[int] | None) -> DataFrame:
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(path)
+        return (rows if buckets is None else rows.filter(F.col("bucket").isin(buckets))).select(*schema.fieldNames())
+
+    def _buckets_of(self, df: DataFrame, key: str) -> list[int]:
+        """The buckets that hold the keys of ``df``: at most ``self.buckets`` numbers."""
+        return [r[0] for r in df.select(order_bucket(F.col(key), self.buckets)).distinct().collect()]
+
+    def received(self, name: str, batch: str | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """All rows of a source table received so far, or those of one batch or of some buckets."""
+        path = f"{self.root}/received/{name}"
+        return self._read_bucketed(path if batch is None else f"{path}/batch={batch}", SOURCE_SCHEMAS[name], buckets)
+
+    def orders_naming(self, keys: DataFrame) -> DataFrame:
+        """Ids of the orders that name one of ``keys``, a table whose one column is a customer, product or seller id."""
+        (key,) = keys.columns
+        schema = StructType([StructField(key, StringType()), StructField("order_id", StringType())])
+        named = self._read_bucketed(f"{self.root}/orders_of/{key}", schema, self._buckets_of(keys, key))
+        return named.join(keys, key, "left_semi").select("order_id")
 
     def stored_fact(self) -> DataFrame:
         """The stored fact (empty before the first batch)."""
@@ -105,37 +135,35 @@ class IncrementalFact:
         if not self._exists(path):
             empty = self.spark.createDataFrame([], ORDER_FACT)
             return empty.withColumn("order_bucket", F.lit(None).cast("int"))
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(StructType([*ORDER_FACT.fields, StructField("order_bucket", IntegerType())])).parquet(path)
 
     # ---- merge ---------------------------------------------------------------
 
-    def _affected_orders(self, batch: str, all_rows: FrameSources) -> DataFrame:
+    def _receive(self, batch: str, rows: dict[str, DataFrame]) -> None:
+        """Store the rows of a batch, and which orders name which customers, products and sellers."""
+        for name, df in rows.items():
+            self._write_bucketed(df.select(*SOURCE_SCHEMAS[name].fieldNames()), BUCKET_KEYS[name], f"{self.root}/received/{name}/batch={batch}")
+        for key, name in NAMED_BY.items():
+            if name in rows:
+                named = self.received(name, batch).select(key, "order_id").dropna().distinct()
+                self._write_bucketed(named, key, f"{self.root}/orders_of/{key}/batch={batch}")
+
+    def _affected_orders(self, batch: str) -> DataFrame:
         """Order ids whose fact rows may change because of this batch."""
         ids = [self.received(t, batch).select("order_id") for t in ORDER_GRAIN]
-        headers = all_rows.order_headers.select("order_id", "customer_id")
-        ids.append(headers.join(self.received("customers", batch).select("customer_id"), "customer_id", "left_semi")
-                   .select("order_id"))
-        new_products = self.received("products", batch).select("product_id")
         categories = self.received("category_translation", batch).select("product_category_name")
-        new_sellers = self.received("sellers", batch).select("seller_id")
-        if not (new_products.isEmpty() and categories.isEmpty() and new_sellers.isEmpty()):
-            # only dimension rows make every order's first item relevant
-            first = B.first_item_per_order(all_rows.order_items)
-            new_products = new_products.unionByName(
-                all_rows.products.join(categories, "product_category_name", "left_semi").select("product_id")
-            )
-            ids.append(first.join(new_products, "product_id", "left_semi").select("order_id"))
-            ids.append(first.join(new_sellers, "seller_id", "left_semi").select("order_id"))
-        out = ids[0]
-        for more in ids[1:]:
-            out = out.unionByName(more)
-        return out.filter(F.col("order_id").isNotNull()).distinct()
-
-    def _rebuild(self, affected: DataFrame, all_rows: FrameSources) -> DataFrame:
-        """The fact rows of the affected orders, from every row received so far."""
-        tables = {t: all_rows.table(t) for t in FACT_SOURCES}
-        for t in ORDER_GRAIN:
-            tables[t] = tables[t].join(affected, "order_id", "left_semi")
+        translated = self.received("products").join(categories, "product_category_name", "left_semi").select("product_id")
+        ids.append(self.orders_naming(self.received("customers", batch).select("customer_id")))
+        ids.append(self.orders_naming(self.received("products", batch).select("product_id").unionByName(translated)))
+        ids.append(self.orders_naming(self.received("sellers", batch).select("seller_id")))
+        return union_all(ids).filter(F.col("order_id").isNotNull()).distinct()
+
+    def _rebuild(self, affected: DataFrame, touched: list[int]) -> DataFrame:
+        """The fact rows of the affected orders, which lie in the ``touched`` buckets."""
+        tables = {t: self.received(t, buckets=touched).join(affected, "order_id", "left_semi") for t in ORDER_GRAIN}
+        tables["customers"] = self.received("customers", buckets=self._buckets_of(tables["order_headers"], "customer_id"))
+        for t in ("products", "sellers", "category_translation"):
+            tables[t] = self.received(t)
         return B.order_fact(FrameSources(self.spark, tables))
 
     def apply(self, batch: str, rows: dict[str, DataFrame]) -> bool:
@@ -144,21 +172,13 @@ class IncrementalFact:
             return False
         staging = f"{self.root}/staging/batch={batch}"
         if not self._exists(f"{staging}/_done"):
-            for name, df in rows.items():
-                schema = SOURCE_SCHEMAS[name]
-                df.select(*schema.fieldNames()).write.mode("overwrite").parquet(
-                    f"{self.root}/received/{name}/batch={batch}"
-                )
-            all_rows = FrameSources(self.spark, {t: self.received(t) for t in FACT_SOURCES})
-            affected = self._affected_orders(batch, all_rows).withColumn(
-                "order_bucket", order_bucket(F.col("order_id"), self.buckets)
-            )
-            touched = affected.select("order_bucket").distinct()
-            stored = self._stored_with_bucket()
-            kept = stored.join(touched, "order_bucket", "left_semi").join(affected.select("order_id"), "order_id", "left_anti")
-            rebuilt = self._rebuild(affected.select("order_id"), all_rows).withColumn(
-                "order_bucket", order_bucket(F.col("order_id"), self.buckets)
-            )
+            self._receive(batch, rows)
+            # written down, since several steps read it
+            self._affected_orders(batch).write.mode("overwrite").parquet(f"{staging}/affected")
+            affected = self.spark.read.schema("order_id string").parquet(f"{staging}/affected")
+            touched = self._buckets_of(affected, "order_id")
+            kept = self._stored_with_bucket().filter(F.col("order_bucket").isin(touched)).join(affected, "order_id", "left_anti")
+            rebuilt = self._rebuild(affected, touched).withColumn("order_bucket", order_bucket(F.col("order_id"), self.buckets))
             content = kept.select(*FACT_COLUMNS, "order_bucket").unionByName(rebuilt.select(*FACT_COLUMNS, "order_bucket"))
             content.write.mode("overwrite").parquet(f"{staging}/rows")
             self.spark.createDataFrame([(batch,)], "batch_id string").write.mode("overwrite").parquet(f"{staging}/_done")

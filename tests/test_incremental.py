@@ -49,3 +49,26 @@ def test_batches_equal_full_build(spark, odd_dir, scratch, monkeypatch):
     assert not merger.apply("b1", {t: _cut(src.table(t), 1, n) for t in FACT_SOURCES})
     assert_same_rows(merger.stored_fact().toPandas(), before)
     assert_same_rows(before, B.order_fact(src).toPandas())
+
+
+def test_small_batch_reads_only_the_buckets_it_touches(spark, odd_dir, scratch):
+    src = load_sources(spark, odd_dir)
+    merger = IncrementalFact(spark, os.path.join(scratch, "inc"), buckets=8)
+    merger.apply("all", {t: src.table(t) for t in FACT_SOURCES})
+    order_id = src.order_items.join(B.retained_orders(src.order_headers), "order_id").agg(F.min("order_id")).first()[0]
+    payment = spark.createDataFrame([(order_id, 99, "voucher", 1, 1000.0)], src.order_payments.schema)
+    expected = B.order_fact(FrameSources(spark, {t: src.table(t) for t in FACT_SOURCES} | {"order_payments": src.order_payments.unionByName(payment)})).toPandas()
+    (touched,) = merger._buckets_of(payment, "order_id")
+    # deliberately corrupted for the test: every bucket of items and reviews but the touched one
+    broken = 0
+    for table in ("order_items", "order_reviews"):
+        for folder, _, files in os.walk(os.path.join(scratch, "inc", "received", table)):
+            for name in files:
+                if "bucket=" in folder and not folder.endswith(f"bucket={touched}") and not name.startswith("."):
+                    with open(os.path.join(folder, name), "wb") as f:
+                        f.write(b"unreadable")
+                    broken += 1
+    assert broken > 6
+    spark.catalog.clearCache()
+    assert merger.apply("late payment", {"order_payments": payment})
+    assert_same_rows(merger.stored_fact().toPandas(), expected)
