@@ -8,8 +8,10 @@ replacing buckets is simulated; the restart must recover exactly.
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlens.plans import fact as B
@@ -72,3 +74,27 @@ def test_small_batch_reads_only_the_buckets_it_touches(spark, odd_dir, scratch):
     spark.catalog.clearCache()
     assert merger.apply("late payment", {"order_payments": payment})
     assert_same_rows(merger.stored_fact().toPandas(), expected)
+
+
+def test_batches_are_stored_and_picked_out_without_a_shuffle(spark, odd_dir, scratch, monkeypatch):
+    src = load_sources(spark, odd_dir)
+    merger = IncrementalFact(spark, os.path.join(scratch, "inc"), buckets=8)
+    merger.apply("b0", {t: _cut(src.table(t), 0, 2) for t in FACT_SOURCES})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans[path.removeprefix(merger.root + "/")] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merger.apply("b1", {t: _cut(src.table(t), 1, 2) for t in FACT_SOURCES})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    received = [plan for path, plan in plans.items() if path.startswith("received/")]
+    assert len(received) == len(FACT_SOURCES)
+    assert not any("Exchange" in plan for plan in received)
+    # headers, items, reviews and payments meet by order; finding the affected orders and keeping the others adds nothing
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+", plans["staging/batch=b1/rows"])) == 4
+    assert_same_rows(merger.stored_fact().toPandas(), B.order_fact(src).toPandas())
