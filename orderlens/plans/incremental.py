@@ -47,6 +47,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators.relational import union_all
 from orderlens.plans import fact as B
+from orderlens.session import cores
 from orderlens.sources.readers import FrameSources
 from orderlens.sources.schemas import FACT_COLUMNS, ORDER_FACT, SOURCE_SCHEMAS
 
@@ -114,9 +115,8 @@ class IncrementalFact:
         return {r["batch_id"] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
 
     def _write_bucketed(self, df: DataFrame, bucket: Column, path: str) -> None:
-        """Write a batch by bucket, each task its own files: at most one per bucket and core, and no shuffle."""
-        tasks = max(self.buckets, self.spark.sparkContext.defaultParallelism)
-        rows = df.withColumn("bucket", bucket).coalesce(tasks)
+        """Write a batch by bucket, without a shuffle: each of a bounded number of tasks writes a file per bucket."""
+        rows = df.withColumn("bucket", bucket).coalesce(max(self.buckets, cores(self.spark)))
         _write(rows, path, by="bucket")
 
     def _read_bucketed(self, path: str, schema: StructType, buckets: list[int] | None) -> DataFrame:
